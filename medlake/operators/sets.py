@@ -1,0 +1,17 @@
+"""Set operations."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_sources(*dfs: DataFrame) -> DataFrame:
+    """Stack frames by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Distinct rows of the stacked frames."""
+    return union_sources(*dfs).distinct()
