@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlake.plans import outpatient, warehouse
+from medlake.plans import appointments as appts, hours, outpatient, warehouse
 from medlake.session import new_work_dir
 from medlake.sources.tables import Tables
 
@@ -111,3 +111,99 @@ def load_log(spark: SparkSession, folder: str) -> DataFrame:
     target, log = _wh(spark, "visit_classification")
     warehouse.load_periods(spark, fact, target, "visit_classification", log, RUN_TS)
     return read_log(spark, log)
+
+
+# Appointments --------------------------------------------------------------
+
+def appointment_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly appointment fact with waits and bands, loaded by month with a load log."""
+    t = Tables(spark, folder)
+    fact = appts.appointment_waits(t.appointments, t.crosswalk)
+    target, log = _wh(spark, "appointment_waits")
+    return warehouse.load_periods(spark, fact, target, "appointment_waits", log, RUN_TS)
+
+
+def monthly_appointment_load(spark: SparkSession, folder: str,
+                             first: str = "202403", last: str = "202406") -> DataFrame:
+    """Backfill of the appointment fact for months ``first`` to ``last``, whole months."""
+    from medlake.sources.sinks import month_range
+    t = Tables(spark, folder)
+    months = month_range(first, last)
+    fact = appts.appointment_waits(t.appointments, t.crosswalk)
+    target, log = _wh(spark, "appointment_waits")
+    return warehouse.load_periods(spark, fact, target, "appointment_waits", log, RUN_TS,
+                                  periods=months)
+
+
+def booked_consultations(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked consultations of the main origins, loaded by month."""
+    fact = appts.booked_consultations(Tables(spark, folder).appointments)
+    target, _ = _wh(spark, "booked_consultations")
+    return warehouse.load_periods(spark, fact, target, "booked_consultations", None, RUN_TS)
+
+
+def attended_per_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return appts.attended_per_shift(Tables(spark, folder).appointments)
+
+
+def life_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return appts.life_stages(Tables(spark, folder).appointments)
+
+
+def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return appts.decode_labels(Tables(spark, folder).appointments)
+
+
+def format_datetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return appts.report_datetimes(Tables(spark, folder).appointments)
+
+
+# Staff hours ---------------------------------------------------------------
+
+def shift_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return hours.shift_lengths(Tables(spark, folder).shifts)
+
+
+def effective_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Physician effective hours, loaded by month with a load log."""
+    t = Tables(spark, folder)
+    fact = hours.effective_hours(t.shifts, t.appointments, t.staff, t.crosswalk)
+    target, log = _wh(spark, "effective_hours")
+    return warehouse.load_periods(spark, fact, target, "effective_hours", log, RUN_TS)
+
+
+def effective_hours_nonmedical(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return hours.effective_hours_nonmedical(t.shifts, t.appointments, t.staff, t.crosswalk)
+
+
+def effective_hours_attended(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return hours.effective_hours_attended(t.shifts, t.appointments, t.staff, t.crosswalk)
+
+
+def scheduled_hours(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return hours.scheduled_hours(t.shifts, t.staff, t.crosswalk)
+
+
+def scheduled_hours_nonmedical(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return hours.scheduled_hours_nonmedical(t.shifts, t.staff)
+
+
+def shift_staff_group(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return hours.shift_staff_group(t.shifts, t.staff)
+
+
+def backfill_schedules(spark: SparkSession, folder: str, start: str = "2024-02-10",
+                       end: str = "2024-05-20") -> DataFrame:
+    """Stage shifts of every month touched by ``start``..``end`` into month partitions."""
+    from medlake.sources.sinks import backfill
+    from medlake.sources.tables import period_filter, read_partitioned
+    shifts = Tables(spark, folder).shifts
+    target, _ = _wh(spark, "schedules")
+    months = backfill(shifts, target, "properfec", start, end)
+    return (read_partitioned(spark, target, shifts.schema)
+            .where(period_filter(months)).select(*shifts.columns))
