@@ -16,7 +16,7 @@ _TIME = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
 def parse_dmy(text: str | Column) -> Column:
     """``dd-MM-yyyy`` text to a date; NULL when it does not parse."""
-    return F.try_to_date(col_of(text), F.lit("dd-MM-yyyy"))
+    return F.try_to_date(col_of(text), "dd-MM-yyyy")
 
 
 def time_seconds(text: str | Column) -> Column:

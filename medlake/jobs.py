@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlake.plans import appointments as appts, hours, outpatient, warehouse
+from medlake.plans import appointments as appts, emergency, hours, outpatient, warehouse
 from medlake.session import new_work_dir
 from medlake.sources.tables import Tables
 
@@ -207,3 +207,63 @@ def backfill_schedules(spark: SparkSession, folder: str, start: str = "2024-02-1
     months = backfill(shifts, target, "properfec", start, end)
     return (read_partitioned(spark, target, shifts.schema)
             .where(period_filter(months)).select(*shifts.columns))
+
+
+# Emergency care ------------------------------------------------------------
+
+def emergency_attentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly emergency attention fact, loaded by month with a load log."""
+    t = Tables(spark, folder)
+    fact = emergency.emergency_attentions(t.attentions, t.admissions, t.movements,
+                                          t.emergency_diagnoses, t.emergency_crosswalk)
+    target, log = _wh(spark, "emergency_attentions")
+    return warehouse.load_periods(spark, fact, target, "emergency_attentions", log, RUN_TS)
+
+
+def emergency_attentions_all_periods(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return emergency.emergency_attentions(t.attentions, t.admissions, t.movements,
+                                          t.emergency_diagnoses, t.emergency_crosswalk,
+                                          all_periods=True)
+
+
+def emergency_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation-room stays, loaded by month with a load log."""
+    t = Tables(spark, folder)
+    fact = emergency.emergency_stays(t.admissions, t.attentions, t.emergency_diagnoses,
+                                     t.emergency_crosswalk)
+    target, log = _wh(spark, "emergency_stays")
+    return warehouse.load_periods(spark, fact, target, "emergency_stays", log, RUN_TS)
+
+
+def emergency_stays_any_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return emergency.emergency_stays_any_diagnosis(t.admissions, t.attentions,
+                                                   t.emergency_diagnoses, t.emergency_crosswalk)
+
+
+def last_primary_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return emergency.last_primary_diagnosis(t.admissions, t.attentions, t.emergency_diagnoses)
+
+
+def first_attention(spark: SparkSession, folder: str) -> DataFrame:
+    return emergency.first_attention(Tables(spark, folder).attentions)
+
+
+def parse_admission_times(spark: SparkSession, folder: str) -> DataFrame:
+    return emergency.parse_admission_times(Tables(spark, folder).admissions)
+
+
+def admissions_with_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return emergency.admissions_with_diagnosis(t.admissions, t.emergency_diagnoses)
+
+
+def admissions_without_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return emergency.admissions_without_diagnosis(t.admissions, t.emergency_diagnoses)
+
+
+def emergency_units_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return emergency.emergency_units_by_year(Tables(spark, folder).admissions)
