@@ -12,9 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medlake.plans import appointments as appts, emergency, hours, outpatient, warehouse
-from medlake.session import new_work_dir
+from medlake.plans import appointments as appts
+from medlake.plans import (emergency, hours, noshow, noshow_model, outpatient, scoring,
+                           warehouse)
+from medlake.session import new_work_dir, shared_dir
 from medlake.sources.tables import Tables
 
 #: Fixed run time of the ready-made jobs, so that reruns are comparable.
@@ -267,3 +270,142 @@ def admissions_without_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 def emergency_units_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return emergency.emergency_units_by_year(Tables(spark, folder).admissions)
+
+
+# No-show model -------------------------------------------------------------
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.clean_features(Tables(spark, folder).noshow_features)
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows split 80/20, checkpointed: training reads them many times."""
+    shared_dir(spark)
+    return noshow.stratified_split(_clean(spark, folder), 0.2, 42).checkpoint()
+
+
+def balanced_sample(spark: SparkSession, folder: str, n: int = 200_000,
+                    seed: int = 42) -> DataFrame:
+    return noshow.balanced_sample(Tables(spark, folder).noshow_features, n, seed)
+
+
+def clean_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _clean(spark, folder)
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.profile_nulls(Tables(spark, folder).noshow_features)
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.class_balance(_clean(spark, folder))
+
+
+def crosstab_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.crosstab_by_label(_clean(spark, folder))
+
+
+def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.age_histogram(_clean(spark, folder))
+
+
+def quartiles_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.quartiles_by_label(_clean(spark, folder))
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow.top_categories(Tables(spark, folder).noshow_features)
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder)
+
+
+def encode_features(spark: SparkSession, folder: str) -> DataFrame:
+    return noshow_model.encode_features(_split(spark, folder))
+
+
+def _model_input(split_rows: DataFrame) -> DataFrame:
+    return split_rows.drop("cod_actividad")
+
+
+def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression fitted on the training rows; test rows scored."""
+    _, scored = noshow_model.train_and_score(_model_input(_split(spark, folder)),
+                                             noshow_model.logistic_regression(1000))
+    return scored.select(noshow.LABEL, "prob_desercion", "prediccion")
+
+
+def _fit_forest(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    model, scored = noshow_model.train_and_score(_model_input(_split(spark, folder)),
+                                                 noshow_model.random_forest(100, 42))
+    path = f"{new_work_dir(spark, 'noshow_forest')}/model"
+    noshow_model.save_model(model, path)
+    return path, scored
+
+
+def train_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """100-tree forest fitted on the training rows and saved with its encoding; test rows scored."""
+    _, scored = _fit_forest(spark, folder)
+    return scored.select(noshow.LABEL, "prob_desercion", "prediccion")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most important slots of the saved forest."""
+    path, _ = _fit_forest(spark, folder)
+    return noshow_model.feature_importance(spark, noshow_model.load_model(path), 20)
+
+
+def score_appointments(spark: SparkSession, folder: str, model_path: str | None = None,
+                       threshold: float = 0.3) -> DataFrame:
+    """Score every clean row with a saved forest and write the scored rows.
+
+    Without ``model_path`` a forest is first trained and saved, and then
+    loaded back from storage like any earlier run's model.
+    """
+    if model_path is None:
+        model_path, _ = _fit_forest(spark, folder)
+    model = noshow_model.load_model(model_path)
+    rows = _model_input(_clean(spark, folder))
+    scored = noshow_model.score(model, rows, threshold)
+    target = f"{new_work_dir(spark, 'noshow_scores')}/scores"
+    scored.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*rows.columns, "prob_desercion", "prediccion")
+
+
+def noshow_model_run(spark: SparkSession, folder: str, n: int = 200_000,
+                     threshold: float = 0.3) -> DataFrame:
+    """Sample, clean, split, fit both models, evaluate, save the forest, write predictions.
+
+    Writes under one run folder: the forest with its encoding (``model``),
+    the test predictions as Parquet and as CSV with a header, and a metrics
+    table with the confusion counts, precision, recall, F1, accuracy and
+    ROC area of both models at 0.5 and at ``threshold``.
+    """
+    sample = noshow.clean_features(noshow.balanced_sample(Tables(spark, folder).noshow_features,
+                                                          n, 42))
+    run = new_work_dir(spark, "noshow_run")
+    split_rows = _model_input(noshow.stratified_split(sample, 0.2, 42))
+    split_rows.write.mode("overwrite").parquet(f"{run}/split")
+    split_rows = spark.read.parquet(f"{run}/split")
+    _, logistic = noshow_model.train_and_score(split_rows, noshow_model.logistic_regression(1000))
+    logistic.write.mode("overwrite").parquet(f"{run}/logistic_predictions")
+    logistic = spark.read.parquet(f"{run}/logistic_predictions")
+    forest_model, forest = noshow_model.train_and_score(split_rows,
+                                                        noshow_model.random_forest(100, 42),
+                                                        threshold)
+    noshow_model.save_model(forest_model, f"{run}/model")
+    forest.write.mode("overwrite").parquet(f"{run}/predictions")
+    predictions = spark.read.parquet(f"{run}/predictions")
+    out = predictions.select(*[c for c in predictions.columns if c not in (noshow.LABEL,
+                                                                          "prob_desercion",
+                                                                          "prediccion")],
+                             F.col(noshow.LABEL).alias("real"), "prob_desercion", "prediccion")
+    out.write.mode("overwrite").option("header", True).csv(f"{run}/predictions_csv")
+    reports = []
+    for name, scored in (("logistic", logistic), ("forest", predictions)):
+        s = scored.select(F.col(noshow.LABEL).alias("label"), F.col("prob_desercion").alias("score"))
+        reports.append(scoring.model_report(s, name, (0.5, threshold)))
+    metrics = reports[0].unionByName(reports[1])
+    metrics.write.mode("overwrite").parquet(f"{run}/metrics")
+    return out
