@@ -409,3 +409,53 @@ def noshow_model_run(spark: SparkSession, folder: str, n: int = 200_000,
     metrics = reports[0].unionByName(reports[1])
     metrics.write.mode("overwrite").parquet(f"{run}/metrics")
     return out
+
+
+# Transfers and exports -------------------------------------------------------
+
+def export_csv(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
+    """Appointments written as one folder of CSV parts, read back as text."""
+    from medlake.sources.sinks import export_csv as write_csv, read_csv_text
+    appointments = Tables(spark, folder).appointments
+    target = f"{new_work_dir(spark, 'export_csv')}/appointments"
+    write_csv(appointments, target, header)
+    return read_csv_text(spark, target, appointments.columns, header)
+
+
+def export_tables(spark: SparkSession, folder: str, stamp: str = "20260105_100000") -> DataFrame:
+    """Visits and admissions written whole under a folder carrying the run stamp."""
+    from medlake.sources.sinks import export_tables as write_tables
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "export_tables")
+    return write_tables(spark, {"data_ce": t.visits, "data_eme": t.admissions}, root, stamp)
+
+
+def limit_page(spark: SparkSession, folder: str, n: int = 1000, k: int = 2000) -> DataFrame:
+    """Rows ``k + 1`` to ``k + n`` of appointments in a total order over all columns."""
+    from medlake.operators.ordering import limit_page as page
+    appointments = Tables(spark, folder).appointments
+    first = ["acto_med", "cod_oricentro"]
+    order = first + [c for c in appointments.columns if c not in first]
+    return page(appointments, order, n, k)
+
+
+def copy_large_table(spark: SparkSession, folder: str, pieces: int = 8) -> DataFrame:
+    """Appointments copied in ``pieces`` ranges of acto_med, read back."""
+    from medlake.sources.sinks import copy_in_ranges
+    appointments = Tables(spark, folder).appointments
+    target = f"{new_work_dir(spark, 'copy')}/appointments"
+    copy_in_ranges(appointments, target, "acto_med", pieces)
+    return spark.read.schema(appointments.schema).parquet(target)
+
+
+def refresh_catalogues(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
+    """Refresh the crosswalks and the staff catalogue in one run; the crosswalk read back."""
+    from medlake.sources.sinks import refresh_catalogues as refresh
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "catalogues")
+    names = ["crosswalk", "emergency_crosswalk", "staff"]
+    sources = {name: (lambda name=name: getattr(t, name)) for name in names}
+    targets = {name: f"{root}/{name}" for name in names}
+    report = refresh(spark, sources, targets, as_text=as_text)
+    report.write.mode("overwrite").parquet(f"{root}/_report")
+    return spark.read.parquet(targets["crosswalk"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from medlake import codes as C
 from medlake.operators.groups import number_copies, smallest_per_group
+from medlake.operators.ordering import top_values
 
 LABEL = "desercion"
 FEATURE_COLUMNS = ["desercion", "cod_actividad", "anio_edad", "sexo", "cod_servicio",
@@ -155,9 +156,4 @@ def quartiles_by_label(clean: DataFrame) -> DataFrame:
 
 def top_categories(features: DataFrame, column: str = "cod_subactividad", k: int = 15) -> DataFrame:
     """The ``k`` most frequent non-NULL values, ranked by count then value."""
-    counts = (features.where(F.col(column).isNotNull())
-                      .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
-    top = counts.orderBy(F.col("n").desc(), F.col(column).asc()).limit(k)
-    # At most ``k`` rows remain, so ranking them in one task is fine.
-    w = Window.orderBy(F.col("n").desc(), F.col(column).asc())
-    return top.select(F.row_number().over(w).alias("rank"), column, "n")
+    return top_values(features, column, k)

@@ -16,7 +16,7 @@ declared periods.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None =
     declared = sorted(set(periods)) if periods is not None else None
     if declared is not None:
         df = df.where(period_filter(declared))
-    out = df.repartition(*[F.col(c) for c in partition_by])
+    out = spread_by_partition(df, partition_by)
     sort_cols = list(sort_within)
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
@@ -57,6 +57,20 @@ def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None =
             _clear_periods(df, path, empty)
 
 
+def spread_by_partition(df: DataFrame, partition_by: Iterable[str] = PERIOD_COLUMNS) -> DataFrame:
+    """Rows range-partitioned by the partition columns and then a hash of the row.
+
+    Each writing task then holds one or a few adjacent months, so it writes
+    few files, while a large month is cut into as many tasks as its size
+    needs (the hash splits it) instead of landing in one task.
+    """
+    cols = list(df.columns)
+    salted = df.withColumn("__spread", F.xxhash64(*[F.col(c) for c in cols]))
+    return (salted.repartitionByRange(*[F.col(c).asc_nulls_first() for c in partition_by],
+                                      F.col("__spread"))
+                  .drop("__spread"))
+
+
 def _clear_periods(df: DataFrame, path: str, periods: list[str]) -> None:
     """Empty the given months: write a zero-row extract over each partition."""
     spark = df.sparkSession
@@ -70,7 +84,7 @@ def _clear_periods(df: DataFrame, path: str, periods: list[str]) -> None:
 def append_rows(df: DataFrame, path: str,
                 partition_by: tuple[str, ...] = PERIOD_COLUMNS) -> None:
     """Append rows, each routed to the partition of its own ``anio`` and ``periodo``."""
-    (df.repartition(*[F.col(c) for c in partition_by])
+    (spread_by_partition(df, partition_by)
        .write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
@@ -183,7 +197,49 @@ def copy_in_ranges(df: DataFrame, path: str, split_column: str, pieces: int) ->
 
     Pieces are ranges of the split column (sampled bounds), not row offsets,
     so no row is lost or copied twice whatever the order of the source;
-    NULL keys go to the first range.  A rerun overwrites the copy.
+    NULL keys go to the first range.  A hash of the row breaks ties inside
+    the ranges, so one very frequent key (or NULL) is shared by several
+    pieces instead of filling one.  A rerun overwrites the copy.
+    """
+    salted = df.withColumn("__tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    (salted.repartitionByRange(pieces, F.col(split_column).asc_nulls_first(), F.col("__tie"))
+       .drop("__tie").write.mode("overwrite").parquet(path))
+
+
+def refresh_catalogues(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]],
+                       targets: Mapping[str, str], as_text: bool = False,
+                       keep_definition: bool = False) -> DataFrame:
+    """Replace each listed catalogue from its source, all in one run.
+
+    Column names are lower-cased; with ``as_text`` every value becomes text
+    (NULL stays NULL).  With ``keep_definition`` an existing target keeps
+    its column names, order and types, and the new rows are cast to them.
+    A failing catalogue does not stop the others.  Returns one row per
+    catalogue: name, target, status (``ok`` or ``failed``), rows written and
+    the error text.
     """
-    (df.repartitionByRange(pieces, F.col(split_column).asc_nulls_first())
-       .write.mode("overwrite").parquet(path))
+    report = []
+    for name, build in sources.items():
+        target = targets[name]
+        try:
+            df = build()
+            df = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
+            if as_text:
+                df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+            if keep_definition:
+                try:
+                    old = spark.read.parquet(target).schema
+                except Exception:
+                    old = None
+                if old is not None:
+                    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in old])
+            stage = f"{new_work_dir(spark, 'catalogue')}/{name}"
+            df.write.mode("overwrite").parquet(stage)
+            staged = spark.read.parquet(stage)
+            staged.write.mode("overwrite").parquet(target)
+            report.append((name, target, "ok", spark.read.parquet(target).count(), None))
+        except Exception as exc:
+            report.append((name, target, "failed", None, str(exc).splitlines()[0][:500]))
+    # One row per listed catalogue.
+    return spark.createDataFrame(report, "catalogue string, target string, status string, "
+                                         "rows bigint, error string")
