@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.plans import appointments as appts
-from medlake.plans import (emergency, hours, noshow, noshow_model, outpatient, scoring,
-                           warehouse)
+from medlake import codes as C
+from medlake.functions.dates import parse_dmy
+from medlake.plans import (emergency, hours, noshow, noshow_model, outpatient, patients, privacy,
+                           quality, scoring, warehouse)
 from medlake.session import new_work_dir, shared_dir
 from medlake.sources.tables import Tables
 
@@ -459,3 +461,122 @@ def refresh_catalogues(spark: SparkSession, folder: str, as_text: bool = False)
     report = refresh(spark, sources, targets, as_text=as_text)
     report.write.mode("overwrite").parquet(f"{root}/_report")
     return spark.read.parquet(targets["crosswalk"])
+
+
+# Patients ------------------------------------------------------------------
+
+def patient_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return patients.patient_contacts(t.visits, t.attentions)
+
+
+def first_seen_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First date per year and patient for visits, attended appointments and emergencies."""
+    t = Tables(spark, folder)
+    sources = patients.first_seen_sources(t.visits, t.appointments, t.attentions)
+    return patients.first_seen(patients.dated_contacts(sources))
+
+
+def first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """First date per care network (origin), year and patient over physician and emergency care.
+
+    The network of a contact is the care origin of its facility; the
+    physician source is the visit table and the emergency source the
+    attention table.
+    """
+    t = Tables(spark, folder)
+    sources = {
+        "physician": t.visits.select(F.col("cod_oricentro").alias("network"), "doc_paciente",
+                                     F.col("fecha_atencion").alias("seen_on")),
+        "emergency": t.attentions.select(
+            F.col("ateemeoricenasicod").alias("network"), "doc_paciente",
+            parse_dmy("ateemefec").alias("seen_on")),
+    }
+    return patients.first_seen(patients.dated_contacts(sources), ("network",))
+
+
+# Data quality and privacy ----------------------------------------------------
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.duplicate_keys({
+        "staff": (t.staff, ["tipdocidenpercod", "perasisdocidennum"]),
+        "crosswalk": (t.crosswalk, ["cod_actividad", "cod_subactividad", "cod_servicio"]),
+        "emergency_crosswalk": (t.emergency_crosswalk,
+                                ["cod_centro", "cod_topico", "cod_emergencia"]),
+    })
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    R = quality.Relation
+    return quality.orphan_keys([
+        R("shifts_staff", t.shifts, ["tipdocidenpercod", "perasisdocidennum"],
+          t.staff, ["tipdocidenpercod", "perasisdocidennum"]),
+        R("visits_crosswalk", t.visits, ["cod_actividad", "cod_subactividad", "cod_servicio"],
+          t.crosswalk, ["cod_actividad", "cod_subactividad", "cod_servicio"]),
+        R("diagnoses_visits", t.diagnoses,
+          ["atenamboricenasicod", "atenambcenasicod", "atenambnum", "periodo"],
+          t.visits, ["cod_oricentro", "cod_centro", "acto_med", "periodo"]),
+    ])
+
+
+def visit_schema(visits: DataFrame) -> quality.DeclaredSchema:
+    """The declared staging schema of visits: its columns plus the working-condition code."""
+    rules = {
+        "cod_oricentro": dict(not_null=True), "cod_centro": dict(not_null=True, max_length=3),
+        "acto_med": dict(not_null=True), "fecha_atencion": dict(not_null=True),
+        "doc_paciente": dict(not_null=True, max_length=8),
+        "dni_medico": dict(not_null=True, max_length=8),
+        "anio_edad": dict(value_range=(0, 120)),
+    }
+    cols = [quality.ColumnRule(f.name, f.dataType, **rules.get(f.name, {}))
+            for f in visits.schema.fields]
+    return quality.DeclaredSchema(cols + [quality.ColumnRule("cod_cond_trab", "string")])
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the visits table against its declared schema; the aligned table is written."""
+    visits = Tables(spark, folder).visits
+    aligned, report = quality.conform(visits, visit_schema(visits))
+    aligned.write.mode("overwrite").parquet(f"{new_work_dir(spark, 'conformed')}/visits")
+    return report
+
+
+def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient activity keys and emergency unit keys that the crosswalks leave unmapped."""
+    t = Tables(spark, folder)
+    ce = (outpatient.crosswalk_visits(
+              t.visits.where(F.col("cod_actividad") == C.ACTIVITY_CONSULTATION), t.crosswalk)
+          .where(F.col("cod_variable").isNull())
+          .select(F.lit("outpatient").alias("kind"), "cod_centro", "cod_actividad",
+                  "cod_subactividad", "cod_servicio",
+                  F.lit(None).cast("string").alias("cod_topico"),
+                  F.lit(None).cast("string").alias("cod_emergencia")))
+    att = emergency.emergency_attentions(t.attentions, t.admissions, t.movements,
+                                         t.emergency_diagnoses, t.emergency_crosswalk)
+    eme = (att.where(F.col("cod_estandar").isNull() & F.col("cod_topico").isNotNull())
+              .select(F.lit("emergency").alias("kind"), "cod_centro",
+                      *[F.lit(None).cast("string").alias(c)
+                        for c in ("cod_actividad", "cod_subactividad", "cod_servicio")],
+                      "cod_topico", "cod_emergencia"))
+    return ce.unionByName(eme).distinct()
+
+
+def pseudonymize_identifiers(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Pseudonymise the identifiers of appointments, visits, attentions and shifts.
+
+    The key comes from the argument or the session setting
+    ``medlake.pseudonym.key``.  Every table is written pseudonymised under
+    one run folder; the appointments are returned, read back.
+    """
+    key = key or spark.conf.get("medlake.pseudonym.key", None)
+    if not key:
+        raise ValueError("give a pseudonym key or set medlake.pseudonym.key")
+    t = Tables(spark, folder)
+    names = list(privacy.IDENTIFIER_COLUMNS)
+    out = privacy.pseudonymize_tables({n: getattr(t, n) for n in names}, key)
+    root = new_work_dir(spark, "pseudonymized")
+    for name, df in out.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/appointments")
