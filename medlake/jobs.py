@@ -18,7 +18,7 @@ from medlake.plans import appointments as appts
 from medlake import codes as C
 from medlake.functions.dates import parse_dmy
 from medlake.plans import (emergency, hours, noshow, noshow_model, outpatient, patients, privacy,
-                           quality, scoring, warehouse)
+                           quality, scoring, staging, warehouse)
 from medlake.session import new_work_dir, shared_dir
 from medlake.sources.tables import Tables
 
@@ -580,3 +580,72 @@ def pseudonymize_identifiers(spark: SparkSession, folder: str, key: str | None =
     for name, df in out.items():
         df.write.mode("overwrite").parquet(f"{root}/{name}")
     return spark.read.parquet(f"{root}/appointments")
+
+
+# Staging -------------------------------------------------------------------
+
+def stage_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    """Appointments with their shift details, loaded by appointment month."""
+    t = Tables(spark, folder)
+    fact = staging.stage_appointments(t.appointments, t.shifts)
+    target, log = _wh(spark, "staged_appointments")
+    return warehouse.load_periods(spark, fact, target, "staged_appointments", log, RUN_TS)
+
+
+def stage_noshow_appointments(spark: SparkSession, folder: str, basis: str = "request") -> DataFrame:
+    """Appointments filed under their repaired request date (or creation date), by month."""
+    fact = staging.stage_noshow_appointments(Tables(spark, folder).appointments, basis)
+    target, log = _wh(spark, "noshow_appointments")
+    return warehouse.load_periods(spark, fact, target, "noshow_appointments", log, RUN_TS)
+
+
+def stage_visits(spark: SparkSession, folder: str, start: str = "2024-01-01",
+                 end: str = "2025-12-31") -> DataFrame:
+    """Physician visits of ``start``..``end`` staged month by month with age details."""
+    from medlake.sources.sinks import backfill
+    from medlake.sources.tables import period_filter, read_partitioned
+    fact = staging.stage_visits(Tables(spark, folder).visits)
+    target, _ = _wh(spark, "staged_visits")
+    months = backfill(fact, target, "fecha_atencion", start, end)
+    return read_partitioned(spark, target, fact.schema).where(period_filter(months))
+
+
+def stage_emergency_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency diagnosis lines with attention date and admission attributes, by month."""
+    t = Tables(spark, folder)
+    fact = staging.stage_emergency_encounters(t.emergency_diagnoses, t.attentions, t.admissions)
+    target, log = _wh(spark, "emergency_encounters")
+    return warehouse.load_periods(spark, fact, target, "emergency_encounters", log, RUN_TS)
+
+
+def widen_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.widen_registrations(Tables(spark, folder).staff)
+
+
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the lookup of every shift professional in the staff registry."""
+    t = Tables(spark, folder)
+    return staging.status_counts(staging.registry_lookup(t.shifts, t.staff))
+
+
+# Text normalisation ----------------------------------------------------------
+
+def scrub_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Crosswalk with every text column made loadable."""
+    from medlake.functions.text import scrub_text as scrub
+    xw = Tables(spark, folder).crosswalk
+    return xw.select(*[scrub(f.name).alias(f.name) if f.dataType.typeName() == "string"
+                       else F.col(f.name) for f in xw.schema.fields])
+
+
+def clean_free_text(spark: SparkSession, folder: str, n: int = 4000) -> DataFrame:
+    from medlake.functions.text import clean_free_text as clean
+    xw = Tables(spark, folder).crosswalk
+    return xw.select("cod_especialidad", clean("especialidad", n).alias("especialidad_clean"))
+
+
+def pad_codes(spark: SparkSession, folder: str, width: int = 6) -> DataFrame:
+    from medlake.functions.text import pad_code
+    staff = Tables(spark, folder).staff
+    return staff.select("tipdocidenpercod", "perasisdocidennum",
+                        pad_code("perasisprocolcod", width).alias("perasisprocolcod"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.sources.load_log import log_load
@@ -33,18 +33,21 @@ def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name:
     """
     declared = list(periods) if periods is not None else None
     schema = fact.schema
-    overwrite_periods(fact, target, periods=declared)
-    if declared is not None:
-        months = spark.createDataFrame([(p,) for p in declared], "periodo string")
-    else:
-        months = fact.select("periodo").distinct()
+    # The months written are gathered while the write runs, so the fact's
+    # joins are computed once; the set is bounded by the number of months.
+    seen = Observation("months_written")
+    overwrite_periods(fact.observe(seen, F.collect_set("periodo").alias("months")), target,
+                      periods=declared)
+    written_months = sorted(seen.get["months"] or [])
+    listed = declared if declared is not None else written_months
+    months = spark.createDataFrame([(p,) for p in listed], "periodo string")
     if log_path:
         log_load(spark, log_path, table_name, target, schema, months, run_ts)
     written = read_partitioned(spark, target, schema)
-    if declared is not None:
-        written = written.where(period_filter(declared))
+    if listed:
+        written = written.where(period_filter(listed))
     else:
-        written = written.join(F.broadcast(months), "periodo", "left_semi")
+        written = written.where(F.lit(False))
     return written.select(*(columns or fact.columns))
 
 
