@@ -105,14 +105,23 @@ def period_of(d: str | Column) -> tuple[Column, Column]:
 def age_parts(birth: str | Column, at: str | Column) -> tuple[Column, Column, Column]:
     """Completed years, remaining months and remaining days from ``birth`` to ``at``.
 
-    ``m = months_between(at, birth)``; years are ``floor(m / 12)``, months
-    ``floor(m) % 12`` and days ``at - add_months(birth, floor(m))``.  A birth
-    on a month's last day stays on the last day when months are added.
+    Months are counted as ``floor(months_between(at, birth))``; a birth on
+    a month's last day stays on the last day when months are added (the
+    last of February plus one month is the last of March).  When that
+    month-end anniversary still lies after ``at``, the month is not yet
+    completed and one month less is counted, so days are never negative.
+    Years are ``months / 12``, months ``months % 12`` and days the days
+    from the last completed monthly anniversary to ``at``.
     """
     b = F.to_date(col_of(birth))
     a = F.to_date(col_of(at))
-    m = F.floor(F.months_between(a, b, False))
-    anchor = F.add_months(b, m.cast("int"))
-    anchor = F.when(b == F.last_day(b), F.last_day(anchor)).otherwise(anchor)
+    month_end = b == F.last_day(b)
+
+    def anniversary(m: Column) -> Column:
+        moved = F.add_months(b, m.cast("int"))
+        return F.when(month_end, F.last_day(moved)).otherwise(moved)
+
+    m0 = F.floor(F.months_between(a, b, False))
+    m = F.when(anniversary(m0) > a, m0 - 1).otherwise(m0)
     return (F.floor(m / 12).cast("int"), F.pmod(m, F.lit(12)).cast("int"),
-            F.datediff(a, anchor))
+            F.datediff(a, anniversary(m)))

@@ -133,3 +133,38 @@ def smallest_per_group(df: DataFrame, group: str, key: str, k: DataFrame,
                     .otherwise(F.col("__b") < F.col("__bb")), F.lit(False)))
     return (rest.unionByName(ranked_part)
                 .drop("__b", "__bb", "__r", "__total", "__k"))
+
+
+def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                         name: str = "row_num") -> DataFrame:
+    """``row_number() over (partition by keys order by order)`` that splits large groups.
+
+    A window would sort each group inside one task.  Here the rows are sorted
+    globally by ``keys`` then ``order`` (a range shuffle, which cuts a large
+    group over several tasks), each row gets its position in that order from
+    per-task row counts (one small row per task), and a row's number is its
+    position minus the first position of its group (an aggregate).  Groups
+    compare keys with NULL equal to NULL and sort NULL keys first.  ``order``
+    holds sort expressions such as ``F.col("d").desc_nulls_first()`` and
+    must end with a unique column so the numbering is reproducible.  The
+    sorted rows are checkpointed to the shared checkpoint folder, so a lost
+    task recomputes the same positions.
+    """
+    from medlake.session import shared_dir
+    shared_dir(df.sparkSession)
+    sort_keys = [F.col(k).asc_nulls_first() for k in keys]
+    tagged = (df.orderBy(*sort_keys, *order)
+                .select("*", F.spark_partition_id().alias("__p"),
+                        F.monotonically_increasing_id().alias("__m"))
+                .checkpoint())
+    counts = tagged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__o"))
+    local = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    placed = (tagged.join(F.broadcast(offsets), "__p")
+                    .withColumn("__i", F.col("__o") + local)
+                    .drop("__p", "__m", "__o"))
+    firsts = placed.groupBy(*keys).agg(F.min("__i").alias("__f"))
+    numbered = null_safe_join(placed, firsts, list(keys))
+    return (numbered.withColumn(name, (F.col("__i") - F.col("__f") + 1).cast("int"))
+                    .drop("__i", "__f"))
