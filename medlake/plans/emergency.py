@@ -269,3 +269,23 @@ def emergency_attentions(attentions: DataFrame, admissions: DataFrame, movements
         F.col("admemeemecod").alias("cod_emergencia"), F.col("ateemesecnum").alias("secuen_aten"),
         F.col("ateemearehoscod").alias("cod_area"), "cod_estandar", "cod_tipdoc_paciente",
         "doc_paciente", "anio_edad", "sexo")
+
+
+DEATH_COLUMNS = ["cod_oricentro", "cod_centro", "periodo", "anio", "cod_tip_doc",
+                 "cod_tipo_paciente", "acto_med", "anio_def"]
+
+
+def emergency_deaths(deaths: DataFrame, area: str = C.AREA_EMERGENCY,
+                     active: str = C.ACTIVE) -> DataFrame:
+    """Active death records of the emergency area, with warehouse column names.
+
+    ``anio_def`` is the age in years at death, not a year.  The area and
+    state tests reach the scan as pushed filters.
+    """
+    return (deaths.where((F.col("defarehoscod") == area) & (F.col("defestregcod") == active))
+                  .select(F.col("deforicenasicod").alias("cod_oricentro"),
+                          F.col("defcenasicod").alias("cod_centro"), "periodo", "anio",
+                          F.col("deftipdocidenpercod").alias("cod_tip_doc"),
+                          F.col("tipo_paciente").alias("cod_tipo_paciente"),
+                          F.col("defactmednum").alias("acto_med"),
+                          F.col("defanoedad").alias("anio_def")))
