@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.sources.load_log import log_load
@@ -33,13 +33,14 @@ def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name:
     """
     declared = list(periods) if periods is not None else None
     schema = fact.schema
-    # The months written are gathered while the write runs, so the fact's
-    # joins are computed once; the set is bounded by the number of months.
-    seen = Observation("months_written")
-    overwrite_periods(fact.observe(seen, F.collect_set("periodo").alias("months")), target,
-                      periods=declared)
-    written_months = sorted(seen.get["months"] or [])
-    listed = declared if declared is not None else written_months
+    if declared is None:
+        # The months present, from a pass over the fact pruned to its period
+        # column and combined map-side; bounded by the number of months.
+        listed = sorted(r["periodo"] for r in fact.select("periodo").distinct().collect()
+                        if r["periodo"] is not None)
+    else:
+        listed = declared
+    overwrite_periods(fact, target, periods=declared)
     months = spark.createDataFrame([(p,) for p in listed], "periodo string")
     if log_path:
         log_load(spark, log_path, table_name, target, schema, months, run_ts)
