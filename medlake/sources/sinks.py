@@ -58,17 +58,14 @@ def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None =
 
 
 def spread_by_partition(df: DataFrame, partition_by: Iterable[str] = PERIOD_COLUMNS) -> DataFrame:
-    """Rows range-partitioned by the partition columns and then a hash of the row.
+    """Rows shuffled by the partition columns, for writing few files per month.
 
-    Each writing task then holds one or a few adjacent months, so it writes
-    few files, while a large month is cut into as many tasks as its size
-    needs (the hash splits it) instead of landing in one task.
+    A rebalance: each writing task holds one month, so it writes one file
+    per month, and adaptive execution splits a large month into tasks of
+    the advisory size and merges small ones.  Unlike a range repartition it
+    needs no sampling pass over the input.
     """
-    cols = list(df.columns)
-    salted = df.withColumn("__spread", F.xxhash64(*[F.col(c) for c in cols]))
-    return (salted.repartitionByRange(*[F.col(c).asc_nulls_first() for c in partition_by],
-                                      F.col("__spread"))
-                  .drop("__spread"))
+    return df.hint("rebalance", *partition_by)
 
 
 def _clear_periods(df: DataFrame, path: str, periods: list[str]) -> None:
