@@ -72,3 +72,58 @@ VISIT_CLASSES = {
 
 #: Stay ranges of emergency observation stays.
 STAY_RANGES = {"1": "Mayor 24h", "2": "Menor 24h"}
+
+#: Standard emergency care units (code, label), as seeded in the warehouse.
+STANDARD_UNITS = {
+    "01": "Sala de observación",
+    "02": "Sala de observación aislados",
+    "03": "Sala de observación UCE",
+    "04": "Shock trauma",
+    "05": "Tópico de cardiología",
+    "06": "Tópico de cirugía",
+    "07": "Tópico de ginecología",
+    "08": "Tópico de gineco-obstetricia",
+    "09": "Tópico de medicina",
+    "10": "Tópico de neurocirugía",
+    "11": "Tópico de obstetricia",
+    "12": "Tópico de pediatría",
+    "13": "Tópico de psiquiatría",
+    "14": "Tópico de traumatología",
+    "15": "Triaje",
+    "16": "Unidad de vigilancia intensiva (UVI)",
+}
+
+#: Emergency priorities: code, label, description and short label.
+PRIORITIES = (
+    ("0", "SIN PRIORIDAD", "CADAVER (SIN PRIORIDAD)", "S.P."),
+    ("01", "PRIORIDAD I", "RIESGO VIDA/RESUCITA", "P.I"),
+    ("02", "PRIORIDAD II", "EMERGENCIA", "P.II"),
+    ("03", "PRIORIDAD III", "URGENCIA MAYOR", "P.III"),
+    ("04", "PRIORIDAD IV", "URGENCIA MENOR", "P.IV"),
+    ("05", "PRIORIDAD V", "CONSULTA", "P.V"),
+)
+
+#: Insured flag labels.
+INSURED_LABELS = {"0": "No asegurado", "1": "Asegurado"}
+
+#: Standard outpatient variables (code, label).
+VARIABLES = {
+    "001": "CONSULTA MEDICA",
+    "002": "CONSULTA MEDICA_TELECONSULTAS",
+    "003": "CONSULTA MEDICA_TELEMONITOREO",
+    "004": "CONSULTA MEDICA_ATENCION INMEDIATA",
+    "005": "CONSULTA MEDICA_APOYO DESCENTRALIZADO",
+    "006": "CONSULTA MEDICA_TELEINTERCONSULTA",
+    "009": "CONSULTA MEDICA_MEDICINA COMPLEMENTARIA",
+    "017": "MEDICO DE CONTROL_CONSULTAS Y EVALUACIONES",
+    "018": "MEDICO DE CONTROL_CITT",
+    "021": "CONSULTA MEDICA_MEDICO DE PERSONAL",
+    "022": "CONSULTA MEDICA_TELEMONITOREO_MEDICO DE PERSONAL",
+    "023": "CONSULTA MEDICA_TELECONSULTA_SALUD OCUPACIONAL",
+    "024": "CONSULTA MEDICA_TELEMONITOREO_SALUD OCUPACIONAL",
+    "031": "CONSULTA MEDICA_SALUD OCUPACIONAL_CONSULTA EXTERNA",
+    "032": "CONSULTA MEDICA_SALUD OCUPACIONAL_EXAMEN MEDICO",
+    "033": "CONSULTA MEDICA_SALUD OCUPACIONAL",
+    "034": "CONSULTA MEDICA_PREVENIR",
+    "035": "CONSULTA MEDICA_PREVENIR_REVALUACION MEC",
+}
