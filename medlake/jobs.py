@@ -610,6 +610,12 @@ def stage_visits(spark: SparkSession, folder: str, start: str = "2024-01-01",
     return read_partitioned(spark, target, fact.schema).where(period_filter(months))
 
 
+def stage_inpatient_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary diagnosis of each inpatient attention, by attention month."""
+    t = Tables(spark, folder)
+    return emergency.stage_inpatient_diagnoses(t.emergency_diagnoses, t.attentions)
+
+
 def stage_emergency_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency diagnosis lines with attention date and admission attributes, by month."""
     t = Tables(spark, folder)

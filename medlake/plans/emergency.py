@@ -289,3 +289,24 @@ def emergency_deaths(deaths: DataFrame, area: str = C.AREA_EMERGENCY,
                           F.col("tipo_paciente").alias("cod_tipo_paciente"),
                           F.col("defactmednum").alias("acto_med"),
                           F.col("defanoedad").alias("anio_def")))
+
+
+def stage_inpatient_diagnoses(diagnoses: DataFrame, attentions: DataFrame,
+                              area: str = C.AREA_INPATIENT) -> DataFrame:
+    """Primary diagnosis lines of inpatient attentions, filed under the attention's month.
+
+    Lines join their attention on the four attention keys; a line whose
+    attention is not an inpatient one or has no parseable date is not
+    staged.  Repeated attentions count once (the earliest date); repeated
+    lines are kept.  There is no record-state filter.
+    """
+    keys = ATT_KEYS + ["ateemesecnum"]
+    att = attentions.where(F.col("ateemearehoscod") == area) \
+                    .select(*keys, parse_dmy("ateemefec").alias("__day"))
+    att = best_per_key(att, keys, ["__day"], ["__day"]).where(F.col("__day").isNotNull())
+    att = att.select(*[F.col(k).alias(f"__a_{k}") for k in keys], "__day")
+    lines = diagnoses.where(F.col("ateemediagord") == "1")
+    joined = lines.join(att, [lines[k] == att[f"__a_{k}"] for k in keys], "inner")
+    return joined.select(*keys, "diagcod", "ateemediagord",
+                         F.date_format("__day", "yyyyMM").alias("periodo"),
+                         F.date_format("__day", "yyyy").alias("anio"))

@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 SQL_JOBS = ["emergency_attentions", "emergency_attentions_all_periods", "emergency_stays",
             "emergency_stays_any_diagnosis", "last_primary_diagnosis", "first_attention",
             "parse_admission_times", "admissions_with_diagnosis", "admissions_without_diagnosis",
-            "emergency_units_by_year"]
+            "emergency_units_by_year", "stage_inpatient_diagnoses"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
