@@ -127,3 +127,6 @@ VARIABLES = {
     "034": "CONSULTA MEDICA_PREVENIR",
     "035": "CONSULTA MEDICA_PREVENIR_REVALUACION MEC",
 }
+
+#: Emergency care units whose diagnosed attentions count as a patient's first contact.
+CONTACT_UNITS = ("04", "05", "06", "07", "08", "09", "10", "11", "12", "13", "14")

@@ -480,18 +480,13 @@ def first_seen_dates(spark: SparkSession, folder: str) -> DataFrame:
 def first_contact(spark: SparkSession, folder: str) -> DataFrame:
     """First date per care network (origin), year and patient over physician and emergency care.
 
-    The network of a contact is the care origin of its facility; the
-    physician source is the visit table and the emergency source the
-    attention table.
+    The network of a contact is the care origin of its facility.  Physician
+    visits count at the patient's home centre; emergency attentions count
+    when diagnosed in the contact care units.
     """
     t = Tables(spark, folder)
-    sources = {
-        "physician": t.visits.select(F.col("cod_oricentro").alias("network"), "doc_paciente",
-                                     F.col("fecha_atencion").alias("seen_on")),
-        "emergency": t.attentions.select(
-            F.col("ateemeoricenasicod").alias("network"), "doc_paciente",
-            parse_dmy("ateemefec").alias("seen_on")),
-    }
+    sources = patients.first_contact_sources(t.visits, t.attentions, t.emergency_diagnoses,
+                                             t.admissions)
     return patients.first_seen(patients.dated_contacts(sources), ("network",))
 
 

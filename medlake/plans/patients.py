@@ -59,3 +59,31 @@ def first_seen_sources(visits: DataFrame, appointments: DataFrame,
                                    .select("doc_paciente", F.col("fecha_cita").alias("seen_on")),
         "emergency": attentions.select("doc_paciente", parse_dmy("ateemefec").alias("seen_on")),
     }
+
+
+def first_contact_sources(visits: DataFrame, attentions: DataFrame, diagnoses: DataFrame,
+                          admissions: DataFrame,
+                          others: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Dated contacts per care network for :func:`first_seen`.
+
+    Physician visits count only at the patient's home centre.  Emergency
+    attentions count when they carry a diagnosis code and their admission's
+    care unit is one of :data:`medlake.codes.CONTACT_UNITS`.  ``others``
+    adds further sources (non-physician, dental) that already have
+    ``network``, ``doc_paciente`` and ``seen_on``.
+    """
+    from medlake.operators.joins import semi_join
+    physician = (visits.where(F.col("cas_adscripcion") == F.col("cod_centro"))
+                       .select(F.col("cod_oricentro").alias("network"), "doc_paciente",
+                               F.col("fecha_atencion").alias("seen_on")))
+    att_keys = ["ateemeoricenasicod", "ateemecenasicod", "ateemeactmednum"]
+    coded = diagnoses.where(F.col("diagcod").isNotNull() & (F.trim("diagcod") != "") &
+                            (F.col("diagcod") != C.NO_CODE))
+    diagnosed = semi_join(attentions, coded, [(k, k) for k in att_keys + ["ateemesecnum"]])
+    units = admissions.where(F.col("admemetopemecod").isin(*C.CONTACT_UNITS))
+    in_units = semi_join(diagnosed, units, list(zip(att_keys, ["admemeoricenasicod",
+                                                               "admemecenasicod",
+                                                               "admemeactmednum"])))
+    emergency = in_units.select(F.col("ateemeoricenasicod").alias("network"), "doc_paciente",
+                                parse_dmy("ateemefec").alias("seen_on"))
+    return {"physician": physician, "emergency": emergency, **(others or {})}
