@@ -303,7 +303,7 @@ def stage_inpatient_diagnoses(diagnoses: DataFrame, attentions: DataFrame,
     keys = ATT_KEYS + ["ateemesecnum"]
     att = attentions.where(F.col("ateemearehoscod") == area) \
                     .select(*keys, parse_dmy("ateemefec").alias("__day"))
-    att = best_per_key(att, keys, ["__day"], ["__day"]).where(F.col("__day").isNotNull())
+    att = att.groupBy(*keys).agg(F.min("__day").alias("__day")).where(F.col("__day").isNotNull())
     att = att.select(*[F.col(k).alias(f"__a_{k}") for k in keys], "__day")
     lines = diagnoses.where(F.col("ateemediagord") == "1")
     joined = lines.join(att, [lines[k] == att[f"__a_{k}"] for k in keys], "inner")
