@@ -605,6 +605,12 @@ def stage_visits(spark: SparkSession, folder: str, start: str = "2024-01-01",
     return read_partitioned(spark, target, fact.schema).where(period_filter(months))
 
 
+def stage_schedules(spark: SparkSession, folder: str, start: str = "2024-01-01",
+                    end: str = "2026-01-01") -> DataFrame:
+    """Staff shifts of the two covered years, by shift date."""
+    return staging.stage_schedules(Tables(spark, folder).shifts, start, end)
+
+
 def stage_inpatient_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """Primary diagnosis of each inpatient attention, by attention month."""
     t = Tables(spark, folder)

@@ -167,3 +167,16 @@ def status_counts(results: DataFrame, error_col: str = "error") -> DataFrame:
     return results.agg(F.count(F.lit(1)).alias("total"),
                        F.count_if(~failed).alias("successful"),
                        F.count_if(failed).alias("failed"))
+
+
+def stage_schedules(shifts: DataFrame, start: str, end: str) -> DataFrame:
+    """Staff shift lines dated in ``[start, end)``, filed under the month of the shift date.
+
+    The range tests the bare date column, so it reaches the scan as a
+    pushed filter.
+    """
+    day = F.col("properfec")
+    rows = shifts.where((day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date")))
+    anio, periodo = period_of(day)
+    return rows.select(*[c for c in shifts.columns if c not in ("anio", "periodo")],
+                       anio.alias("anio"), periodo.alias("periodo"))

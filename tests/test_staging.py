@@ -69,3 +69,15 @@ def test_text_rules(spark):
     assert got[2][1] is None and got[2][2] == "000000"
     assert got[3] == (None, None, None)
     assert got[4][0] == "Ñu é" and got[4][2] == "00Ñu é"
+
+
+def test_stage_schedules_keeps_the_half_open_range(spark):
+    import datetime as dt
+    from medlake.plans.staging import stage_schedules
+    # Made-up shift lines around the range bounds.
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 1), None]
+    df = spark.createDataFrame([(i, d, "x", "y") for i, d in enumerate(days)],
+                               "id int, properfec date, anio string, periodo string")
+    got = sorted((r["id"], r["anio"], r["periodo"]) for r in
+                 stage_schedules(df, "2024-02-01", "2024-03-01").collect())
+    assert got == [(1, "2024", "202402"), (2, "2024", "202402")]
