@@ -23,7 +23,7 @@ from medlake.llm.text_batches import blocks_of_rows
 from medlake.llm.word_cache import PLAIN_WORD, plain_letters
 
 #: Distinct words a Python worker remembers before it starts over.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 _NONE = np.int64(1) << 62
 _CODECS: dict[str, BpeCodec] = {}
 

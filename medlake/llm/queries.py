@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm.bpe import encode_and_decode
+from medlake.llm.language_filters import fit_languages, predict_languages
 from medlake.llm.packing import pack_texts
+from medlake.llm.secret_forest import dictionary_words, find_secrets, fit_forest, planted_findings
 from medlake.llm.simhash import near_duplicate_classes
 from medlake.llm.token_records import read_token_records, write_token_records
+from medlake.llm.window_dedup import remove_repeated_windows
 from medlake.session import new_work_dir
 
 WORD_END_VOCABULARY = "word_bpe_49k.json"
@@ -56,3 +59,25 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_records(shards, target).select(
         F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier document has."""
+    kept = remove_repeated_windows(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = fit_languages(docs.where("not held_out"))
+    return predict_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where credentials stand in the documents, with a digest in place of each."""
+    docs = _table(spark, folder, "documents")
+    words = dictionary_words(docs)
+    found = find_secrets(docs, fit_forest(planted_findings(docs), words), words)
+    return found.select("doc_id", "start", "end", F.sha2("secret", 256).alias("secret_sha256"), "score")

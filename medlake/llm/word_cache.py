@@ -13,7 +13,7 @@ import re
 import numpy as np
 
 #: Distinct words a Python worker remembers (about 200 bytes each) before it starts over.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 _ENCODED_AT_ONCE = 5_000
 #: Latin letters, with a space before or full stops and commas after: nearly every word of prose.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
