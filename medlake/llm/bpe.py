@@ -19,20 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.llm.text_batches import blocks_of_rows
+from medlake.llm.text_batches import blocks_of_rows, worker_cache
 from medlake.llm.word_cache import PLAIN_WORD, plain_letters
 
 #: Distinct words a Python worker remembers before it starts over.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000
 _NONE = np.int64(1) << 62
-_CODECS: dict[str, BpeCodec] = {}
 
 
 def bpe_codec(path: str) -> BpeCodec:
     """The codec of one tokenizer file, kept for the life of the Python worker."""
-    if path not in _CODECS:
-        _CODECS[path] = BpeCodec(path)
-    return _CODECS[path]
+    return worker_cache(("pairs", path), lambda: BpeCodec(path))
 
 
 class BpeCodec:

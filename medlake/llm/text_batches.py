@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,21 @@ from medlake.session import new_work_dir
 #: Characters handled at once inside a task, so that very long texts come alone.
 CHARS_AT_ONCE = 2_000_000
 
+_kept: tuple[Any, Any] = (None, None)
+
+
+def worker_cache(name: Any, make: Callable[[], Any]) -> Any:
+    """An object that a Python worker keeps between tasks.
+
+    A worker keeps one at a time: asking for another lets go of it, so the caches
+    of successive jobs do not add up.
+    """
+    global _kept
+    if _kept[0] != name:
+        _kept = (None, None)
+        _kept = (name, make())
+    return _kept[1]
+
 
 def blocks_of_rows(batches: Iterable[pa.RecordBatch], text_at: int = 1
                    ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

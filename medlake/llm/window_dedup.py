@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.rolling import Rolling, content_runs, mix
-from medlake.llm.text_batches import blocks_of_rows, stored
+from medlake.llm.text_batches import blocks_of_rows, stored, worker_cache
 
 #: Words of the grams that label windows.
 GRAM = 10
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 400_000
 _LAST = (1 << 63) - 1
 
 
@@ -41,13 +41,11 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word; words end at ASCII white space and are otherwise unchanged."""
     words = text.encode().split()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    known = worker_cache("word hashes", _WordHashes)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def _runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -12,12 +12,13 @@ import re
 
 import numpy as np
 
+from medlake.llm.text_batches import worker_cache
+
 #: Distinct words a Python worker remembers (about 200 bytes each) before it starts over.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000
 _ENCODED_AT_ONCE = 5_000
 #: Latin letters, with a space before or full stops and commas after: nearly every word of prose.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
-_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def plain_letters(tokenizer) -> dict[int, str]:
@@ -32,11 +33,18 @@ def plain_letters(tokenizer) -> dict[int, str]:
     return table
 
 
+def _is_latin(text: str) -> bool:
+    """Whether Python and the library lower-case every letter alike."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of one tokenizer file, kept for the life of the Python worker."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    return worker_cache(("words", path), lambda: WordEncoder(path))
 
 
 class WordEncoder:
@@ -50,6 +58,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_spaces = self._ids(" a") != self._ids("a")
+        self.ignores_case = self._ids("A") == self._ids("a")
         self.model = Tokenizer(self.tokenizer.model)  # merges alone, for words already in its letters
         self.letters = plain_letters(self.tokenizer)
         self.kept: dict[str, bytes] = {}
@@ -67,6 +76,8 @@ class WordEncoder:
         if any(s in text for s in self.special):
             return [text]
         if not self.keeps_spaces:
+            if self.ignores_case and _is_latin(text):
+                text = text.lower()
             return text.replace("\n", " ").split(" ")
         if re.search(r"\s\s", text):
             return re.split(r"(?= \S)", text)
