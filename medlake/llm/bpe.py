@@ -23,7 +23,7 @@ from medlake.llm.text_batches import blocks_of_rows, worker_cache
 from medlake.llm.word_cache import PLAIN_WORD, plain_letters
 
 #: Distinct words a Python worker remembers before it starts over.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 _NONE = np.int64(1) << 62
 
 

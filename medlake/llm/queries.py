@@ -12,6 +12,7 @@ from medlake.llm.language_filters import fit_languages, predict_languages
 from medlake.llm.packing import pack_texts
 from medlake.llm.secret_forest import dictionary_words, find_secrets, fit_forest, planted_findings
 from medlake.llm.simhash import near_duplicate_classes
+from medlake.llm.suffix_dedup import remove_repeated_bytes
 from medlake.llm.token_records import read_token_records, write_token_records
 from medlake.llm.window_dedup import remove_repeated_windows
 from medlake.session import new_work_dir
@@ -81,3 +82,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     words = dictionary_words(docs)
     found = find_secrets(docs, fit_forest(planted_findings(docs), words), words)
     return found.select("doc_id", "start", "end", F.sha2("secret", 256).alias("secret_sha256"), "score")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document has."""
+    kept = remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))

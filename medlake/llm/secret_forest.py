@@ -114,7 +114,9 @@ def planted_findings(docs: DataFrame, text_col: str = "text", count: int = 6000,
     candidates stand alone.
     """
     rng = random.Random(seed)
-    texts = [r["text"].split() for r in docs.select(F.substring(text_col, 1, 400).alias("text")).where("text is not null")
+    share = min(1.0, 2 * count / max(1, docs.count()))
+    drawn = docs.where((F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) <= share * (1 << 30)) & F.col(text_col).isNotNull())
+    texts = [r["text"].split() for r in drawn.select(F.substring(text_col, 1, 400).alias("text"))
              .orderBy(F.xxhash64("text"), "text").limit(count).collect()] or [[]]
     rows = []
     for k in range(count):

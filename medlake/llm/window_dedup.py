@@ -24,13 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.llm.rolling import Rolling, content_runs, mix
+from medlake.llm.repeated_runs import covered, keyed_texts, repeated_runs
+from medlake.llm.rolling import Rolling, mix
 from medlake.llm.text_batches import blocks_of_rows, stored, worker_cache
 
 #: Words of the grams that label windows.
 GRAM = 10
-_WORDS_KEPT = 400_000
-_LAST = (1 << 63) - 1
+_WORDS_KEPT = 200_000
 
 
 class _WordHashes(dict):
@@ -48,16 +48,6 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def _runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for rows, texts in blocks_of_rows(batches, text_at=2):
-        found = [content_runs(word_hashes(t), window, GRAM) for t in texts]
-        sizes = [len(f[0]) for f in found]
-        label, covered, start, count = (np.concatenate(x) for x in zip(*found))
-        at = pa.array(np.repeat(np.arange(len(texts)), sizes))
-        yield pa.record_batch({"label": label, "covered": covered, "id": rows.column(0).take(at),
-                               "text_key": rows.column(1).take(at), "start": start, "count": count})
-
-
 def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Both hashes of each window in the asked runs."""
     for rows, texts in blocks_of_rows(batches, text_at=2):
@@ -73,35 +63,12 @@ def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                                "text_key": rows.column(1).take(pa.array(row)), "start": at})
 
 
-def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal intervals of overlapping or touching ones."""
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    first = np.append(True, starts[1:] > reach[:-1])
-    return starts[first], reach[np.append(first[1:], True)]
-
-
-def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, ``text_key``, ``start`` and ``count`` of windows that an earlier document has.
-
-    ``docs`` has ``id``, ``text_key`` and ``text``.
-    """
-    span = "start long, count long"
-    runs = stored(docs.mapInArrow(lambda b: _runs(b, window), "label long, covered long, id long, text_key long, " + span),
-                  "runs")
-    groups = runs.groupBy("label", "covered").agg(
-        F.min(F.struct("id", "text_key", "start", "count")).alias("first"), F.max("id").alias("last_id"))
-    repeated = groups.where("last_id > first.id").select("label", "covered", F.col("first.id").alias("first_id"))
-    whole = runs.join(repeated, ["label", "covered"]).where("id > first_id").select("id", "text_key", "start", "count")
-    mixed = runs.groupBy("label").agg(F.min("covered").alias("a"), F.max("covered").alias("b"),
-                                      F.min("id").alias("c"), F.max("id").alias("d")).where("a <> b and c <> d").select("label")
-    edges = (groups.join(mixed, "label").select("first.*").groupBy("id", "text_key")
-             .agg(F.collect_list(F.struct("start", "count")).alias("runs")))
-    windows = stored(docs.join(edges, ["id", "text_key"]).select("id", "text_key", "text", "runs").mapInArrow(
-        lambda b: _windows(b, window), "one long, two long, id long, text_key long, start long"), "windows")
+def _repeated_windows(asked: DataFrame, window: int) -> DataFrame:
+    """Count the asked runs' windows; return those that an earlier document has."""
+    windows = stored(asked.mapInArrow(lambda b: _windows(b, window), "one long, two long, id long, text_key long, start long"),
+                     "windows")
     first = windows.groupBy("one", "two").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("last_id > first_id")
-    single = windows.join(first, ["one", "two"]).where("id > first_id").select("id", "text_key", "start", F.lit(1).cast("long").alias("count"))
-    return whole.unionByName(single)
+    return windows.join(first, ["one", "two"]).where("id > first_id").select("id", "text_key", "start")
 
 
 def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
@@ -114,10 +81,8 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Windows are judged on the input.  Rows with equal ids do not remove each other's
     words; a row without an id counts as the last one.  Null texts have no words.
     """
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "_key": F.xxhash64(text_col)})
-    texts = keyed.select(F.col("_id").alias("id"), F.col("_key").alias("text_key"), F.col(text_col).alias("text"))
-    spans = repeated_runs(texts, window).groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "count"))).alias("_runs"))
+    keyed, texts = keyed_texts(docs, id_col, text_col)
+    spans = repeated_runs(texts, word_hashes, window, GRAM, lambda asked: _repeated_windows(asked, window))
 
     @F.pandas_udf("n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string")
     def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -126,8 +91,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
             words = (value or "").encode().split()
             removed, spans = 0, []
             if found is not None:
-                start, count = (np.array([r[k] for r in found], np.int64) for k in ("start", "count"))
-                starts, ends = merged(start, start + count + window - 1)
+                starts, ends = covered(found, window)
                 removed, total = int((ends - starts).sum()), len(words)
                 spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
                 keep = np.append(0, ends), np.append(starts, total)

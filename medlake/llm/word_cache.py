@@ -15,7 +15,7 @@ import numpy as np
 from medlake.llm.text_batches import worker_cache
 
 #: Distinct words a Python worker remembers (about 200 bytes each) before it starts over.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 _ENCODED_AT_ONCE = 5_000
 #: Latin letters, with a space before or full stops and commas after: nearly every word of prose.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
