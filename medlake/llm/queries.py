@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm.bpe import encode_and_decode
+from medlake.llm.cover_trees import search_cover_trees
+from medlake.llm.kmeans_tree import search_kmeans_tree
 from medlake.llm.language_filters import fit_languages, predict_languages
 from medlake.llm.packing import pack_texts
 from medlake.llm.secret_forest import dictionary_words, find_secrets, fit_forest, planted_findings
@@ -89,3 +91,13 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     kept = remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, by inner product."""
+    return search_kmeans_tree(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth embedding, exactly."""
+    return search_cover_trees(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
