@@ -81,11 +81,6 @@ def hours_minutes_text(seconds: str | Column) -> Column:
                     F.lpad(F.floor((s % 3600) / 60).cast("string"), 2, "0"))
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Signed whole days from ``start`` to ``end``."""
-    return F.datediff(col_of(end), col_of(start))
-
-
 def format_day(d: str | Column) -> Column:
     """``dd/MM/yyyy``."""
     return F.date_format(col_of(d), "dd/MM/yyyy")

@@ -31,10 +31,3 @@ def pad_code(c: str | Column, width: int = 6, fill: str = "0") -> Column:
 def concat_fields(cols: Sequence[str | Column], sep: str) -> Column:
     """Join parts with ``sep``; a NULL part is empty but its separator stays."""
     return F.concat_ws(sep, *[F.coalesce(col_of(c), F.lit("")) for c in cols])
-
-
-def whole_number(text: str | Column) -> Column:
-    """Text holding a whole decimal number (blanks around allowed) as an integer, else NULL."""
-    t = F.trim(col_of(text))
-    n = t.try_cast("decimal(38,0)")
-    return F.when(t.rlike("^[0-9]+$") & (n < 2147483648), n.cast("int"))

@@ -477,19 +477,6 @@ def first_seen_dates(spark: SparkSession, folder: str) -> DataFrame:
     return patients.first_seen(patients.dated_contacts(sources))
 
 
-def first_contact(spark: SparkSession, folder: str) -> DataFrame:
-    """First date per care network (origin), year and patient over physician and emergency care.
-
-    The network of a contact is the care origin of its facility.  Physician
-    visits count at the patient's home centre; emergency attentions count
-    when diagnosed in the contact care units.
-    """
-    t = Tables(spark, folder)
-    sources = patients.first_contact_sources(t.visits, t.attentions, t.emergency_diagnoses,
-                                             t.admissions)
-    return patients.first_seen(patients.dated_contacts(sources), ("network",))
-
-
 # Data quality and privacy ----------------------------------------------------
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -594,20 +581,25 @@ def stage_noshow_appointments(spark: SparkSession, folder: str, basis: str = "re
     return warehouse.load_periods(spark, fact, target, "noshow_appointments", log, RUN_TS)
 
 
-def stage_visits(spark: SparkSession, folder: str, start: str = "2024-01-01",
-                 end: str = "2025-12-31") -> DataFrame:
-    """Physician visits of ``start``..``end`` staged month by month with age details."""
-    from medlake.sources.sinks import backfill
-    from medlake.sources.tables import period_filter, read_partitioned
-    fact = staging.stage_visits(Tables(spark, folder).visits)
-    target, _ = _wh(spark, "staged_visits")
-    months = backfill(fact, target, "fecha_atencion", start, end)
-    return read_partitioned(spark, target, fact.schema).where(period_filter(months))
-
+def stage_visits(spark: SparkSession, folder: str, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
+    """Physician visits staged month by month with age details.
 
-def stage_schedules(spark: SparkSession, folder: str, start: str = "2024-01-01",
-                    end: str = "2026-01-01") -> DataFrame:
-    """Staff shifts of the two covered years, by shift date."""
+    All visits, or with ``start`` and ``end`` those of the calendar months they touch.
+    """
+    fact = staging.stage_visits(Tables(spark, folder).visits)
+    target, log = _wh(spark, "staged_visits")
+    if start is not None and end is not None:
+        from medlake.sources.sinks import backfill
+        from medlake.sources.tables import period_filter, read_partitioned
+        months = backfill(fact, target, "fecha_atencion", start, end)
+        return read_partitioned(spark, target, fact.schema).where(period_filter(months))
+    return warehouse.load_periods(spark, fact, target, "staged_visits", log, RUN_TS)
+
+
+def stage_schedules(spark: SparkSession, folder: str, start: str | None = None,
+                    end: str | None = None) -> DataFrame:
+    """Staff shifts by shift date, of all dates or from ``start`` to before ``end``."""
     return staging.stage_schedules(Tables(spark, folder).shifts, start, end)
 
 

@@ -85,17 +85,6 @@ def join_primary_detail(head: DataFrame, detail: DataFrame,
     return head.join(d, test, "left").drop(*[f"__d_{rc}" for _, rc in pairs])
 
 
-def join_gated(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-               gate: Column, columns: Sequence[str]) -> DataFrame:
-    """Left join whose condition also tests the left row; failing rows stay unmatched."""
-    r = right.select(*[F.col(rc).alias(f"__g_{rc}") for _, rc in pairs],
-                     *[F.col(c) for c in columns])
-    test = gate
-    for lc, rc in pairs:
-        test = test & (left[lc] == r[f"__g_{rc}"])
-    return left.join(r, test, "left").drop(*[f"__g_{rc}" for _, rc in pairs])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL equals NULL; keeps the left key columns."""

@@ -27,9 +27,3 @@ def top_values(df: DataFrame, column: str, k: int = 15, rank_col: str = "rank",
     top = counts.orderBy(F.col(count_col).desc(), F.col(column).asc()).limit(k)
     w = Window.orderBy(F.col(count_col).desc(), F.col(column).asc())
     return top.select(F.row_number().over(w).alias(rank_col), column, count_col)
-
-
-def sort_rows(df: DataFrame, order: Sequence[str], descending: bool = False) -> DataFrame:
-    """Whole-table sort (range-partitioned)."""
-    cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    return df.orderBy(*cols)

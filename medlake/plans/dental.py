@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from medlake import codes as C
 from medlake.functions.codes import decode
 from medlake.functions.dates import age_parts, format_day, format_hour_minute, period_of
+from medlake.functions.text import concat_fields
 from medlake.operators.groups import best_per_key
 from medlake.operators.joins import apply_crosswalk, join_primary_detail, pair_keys
 from medlake.plans.appointments import ACTIVITY_KEYS, SHIFT_KEY
@@ -74,7 +75,7 @@ def stage_dental_visits(appointments: DataFrame, encounters: DataFrame, dental:
         format_day("fecha_cita").alias("fecha_cita"), "acto_med", "cod_tipo_consulta",
         "cod_result_atencion", F.col("percenasiadscod").alias("cas_adscripcion"),
         F.col("properprohortot").alias("total_horas"), start.alias("horaini"),
-        end.alias("horafin"), F.concat(start, F.lit("-"), end).alias("turno"),
+        end.alias("horafin"), concat_fields([start, end], "-").alias("turno"),
         F.col("propertipoprogperscod").alias("cod_tip_programacion_pers"),
         F.col("estprogcitcod").alias("cod_estado_programacion"),
         F.col("motsusprogcod").alias("cod_motivo_suspension"))

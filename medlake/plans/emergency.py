@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from medlake import codes as C
 from medlake.functions.dates import (elapsed_seconds, hours_minutes_text, parse_dmy,
                                      parse_dmy_hms)
+from medlake.functions.text import pad_code
 from medlake.operators.groups import best_per_key
 from medlake.operators.joins import anti_join, checked_broadcast, semi_join
 
@@ -38,10 +39,13 @@ STAY_COLUMNS = [
 
 
 def sequence_number(c: str | Column) -> Column:
-    """A text sequence number as a number; NULL when it is not one."""
+    """A text sequence number in a form that orders as numbers do; NULL when it is not one.
+
+    Without leading zeros, a longer number is larger and equal lengths order as text.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
-    return F.when(t.rlike("^[0-9]{1,18}$"), t.cast("long"))
+    digits = F.regexp_replace(F.trim(c), "^0+(?=[0-9])", "")
+    return F.when(digits.rlike("^[0-9]+$"), F.struct(F.length(digits).alias("size"), digits.alias("digits")))
 
 
 def _pairs(left: Sequence[str], right: Sequence[str]) -> list[tuple[str, str]]:
@@ -105,7 +109,8 @@ def _last_diagnosis(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFra
     aggregated ``min_by``, so a busy encounter never sits in one task.
     """
     seq = sequence_number("ateemesecnum")
-    rank = F.struct(-seq, F.col("diagcod").isNull(), F.col("diagcod"))
+    falling = F.translate(seq["digits"], "0123456789", "9876543210")
+    rank = F.struct(-seq["size"], falling, F.col("diagcod").isNull(), F.col("diagcod"))
     return (lines.where(seq.isNotNull())
             .groupBy(*ATT_KEYS, *extra_keys)
             .agg(F.min_by("diagcod", rank).alias("cod_diag_emer")))
@@ -213,7 +218,7 @@ def emergency_stays_any_diagnosis(admissions: DataFrame, attentions: DataFrame,
     whole = F.when(F.col("__h") >= 0, F.floor(F.col("__h"))).otherwise(F.ceil(F.col("__h")))
     minutes = F.round((F.abs(F.col("__h")) - F.abs(whole)) * 60, 0).cast("int")
     text = F.concat(F.when(F.col("__h") < 0, F.lit("-")).otherwise(F.lit("")),
-                    F.lpad(F.abs(whole).cast("long").cast("string"), 6, "0"), F.lit(":"),
+                    pad_code(F.abs(whole).cast("long").cast("string")), F.lit(":"),
                     F.lpad(minutes.cast("string"), 2, "0"))
     text = F.when(F.col("__h").isNotNull(), text)
     band = F.when(F.col("__h") <= 24, 2).otherwise(1)

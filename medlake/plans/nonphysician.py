@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from medlake import codes as C
 from medlake.functions.codes import decode
 from medlake.functions.dates import age_parts, format_day, format_hour_minute, period_of
+from medlake.functions.text import concat_fields
 from medlake.operators.groups import best_per_key
 from medlake.operators.joins import join_primary_detail, pair_keys
 from medlake.plans.appointments import SHIFT_KEY
@@ -82,7 +83,7 @@ def stage_nonmedical_visits(visits: DataFrame, appointments: DataFrame, shifts:
         format_day("__c_fecha_solicitud").alias("fecha_solic"),
         format_day("__c_fecha_cita").alias("fecha_cita"), "cod_tipo_paciente", "acto_med",
         F.col("percenasiadscod").alias("cas_adscripcion"), start.alias("horaini"),
-        end.alias("horafin"), F.concat(start, F.lit("-"), end).alias("turno"),
+        end.alias("horafin"), concat_fields([start, end], "-").alias("turno"),
         F.col("propertipoprogperscod").alias("cod_tip_programacion_pers"),
         decode("cod_eps", C.INSURER_LABELS).alias("pertenece"),
         F.col("pertipdocidencod").alias("cod_tipdoc_paciente"),

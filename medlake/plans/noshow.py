@@ -35,8 +35,8 @@ CALENDAR_FEATURES = ["dia_semana", "mes", "es_fin_semana"]
 def whole_age(text) -> F.Column:
     """Age text, blanks trimmed, as an integer when it is a whole number in (0, 110)."""
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    value = F.when(t.rlike("^[0-9]{1,38}$"), t.try_cast("decimal(38,0)"))
-    return F.when((value > AGE_MIN_EXCLUSIVE) & (value < AGE_MAX_EXCLUSIVE), value.cast("int"))
+    value = F.when(t.rlike("^0*[0-9]{1,3}$"), F.regexp_replace(t, "^0+(?=[0-9])", "").try_cast("int"))
+    return F.when((value > AGE_MIN_EXCLUSIVE) & (value < AGE_MAX_EXCLUSIVE), value)
 
 
 def is_clean(columns: Sequence[str]) -> F.Column:

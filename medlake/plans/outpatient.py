@@ -230,18 +230,9 @@ def derive_dimensions(crosswalk: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def specialty_keys(crosswalk: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Specialty dimension with an integer id in natural-key order (NULLs last).
-
-    The numbering runs in one task, so the dimension's size is checked
-    first; catalogues are small by nature.
-    """
-    from medlake.operators.joins import has_at_most
-    from pyspark.sql import Window
-    pairs = crosswalk.select("cod_especialidad", "especialidad").distinct()
-    if not has_at_most(pairs, max_rows):
-        raise ValueError(f"specialty dimension exceeds {max_rows} rows")
-    w = Window.orderBy(F.col("cod_especialidad").asc_nulls_last(),
-                       F.col("especialidad").asc_nulls_last())
-    return pairs.select(F.row_number().over(w).cast("int").alias("id"),
-                        "cod_especialidad", "especialidad")
+def specialty_keys(crosswalk: DataFrame) -> DataFrame:
+    """Specialty dimension with an integer id in natural-key order (NULLs last)."""
+    from medlake.operators.groups import number_within_groups
+    pairs = crosswalk.select("cod_especialidad", "especialidad", F.lit(0).alias("__all")).distinct()
+    order = [F.col("cod_especialidad").asc_nulls_last(), F.col("especialidad").asc_nulls_last()]
+    return number_within_groups(pairs, ["__all"], order, "id").select("id", "cod_especialidad", "especialidad")

@@ -62,13 +62,13 @@ def first_seen_sources(visits: DataFrame, appointments: DataFrame,
 
 
 def first_contact_sources(visits: DataFrame, attentions: DataFrame, diagnoses: DataFrame,
-                          admissions: DataFrame,
+                          admissions: DataFrame, emergency_crosswalk: DataFrame,
                           others: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Dated contacts per care network for :func:`first_seen`.
 
     Physician visits count only at the patient's home centre.  Emergency
     attentions count when they carry a diagnosis code and their admission's
-    care unit is one of :data:`medlake.codes.CONTACT_UNITS`.  ``others``
+    care unit maps to a standard unit of :data:`medlake.codes.CONTACT_UNITS`.  ``others``
     adds further sources (non-physician, dental) that already have
     ``network``, ``doc_paciente`` and ``seen_on``.
     """
@@ -80,7 +80,9 @@ def first_contact_sources(visits: DataFrame, attentions: DataFrame, diagnoses: D
     coded = diagnoses.where(F.col("diagcod").isNotNull() & (F.trim("diagcod") != "") &
                             (F.col("diagcod") != C.NO_CODE))
     diagnosed = semi_join(attentions, coded, [(k, k) for k in att_keys + ["ateemesecnum"]])
-    units = admissions.where(F.col("admemetopemecod").isin(*C.CONTACT_UNITS))
+    standard = emergency_crosswalk.where(F.col("cod_estandar").isin(*C.CONTACT_UNITS))
+    units = semi_join(admissions, standard, [("admemecenasicod", "cod_centro"), ("admemetopemecod", "cod_topico"),
+                                             ("admemeemecod", "cod_emergencia")])
     in_units = semi_join(diagnosed, units, list(zip(att_keys, ["admemeoricenasicod",
                                                                "admemecenasicod",
                                                                "admemeactmednum"])))

@@ -1,7 +1,7 @@
 -- Appointments filed under the repaired request date.
 WITH d AS (
     SELECT *, CASE WHEN fecha_solicitud IS NULL OR fecha_solicitud = DATE '0001-01-01'
-                        OR fecha_solicitud > CAST(fecha_creacion AS DATE)
+                        OR fecha_solicitud < CAST(fecha_creacion AS DATE)
                    THEN CAST(fecha_creacion AS DATE) ELSE fecha_solicitud END AS fecha_analisis
     FROM appointments
 )

@@ -54,7 +54,7 @@ def analysis_date(basis: str = "request") -> F.Column:
 
     ``creation``: the creation day.  ``request``: the request date repaired,
     that is the creation day when the request is missing, the ``0001-01-01``
-    sentinel or later than the creation.
+    sentinel or earlier than the creation.
     """
     created = F.to_date("fecha_creacion")
     if basis == "creation":
@@ -62,7 +62,7 @@ def analysis_date(basis: str = "request") -> F.Column:
     if basis != "request":
         raise ValueError("basis is 'creation' or 'request'")
     req = F.col("fecha_solicitud")
-    bad = req.isNull() | (req == F.lit(C.SENTINEL_DATE).cast("date")) | (req > created)
+    bad = req.isNull() | (req == F.lit(C.SENTINEL_DATE).cast("date")) | (req < created)
     return F.when(bad, created).otherwise(req)
 
 
@@ -169,14 +169,20 @@ def status_counts(results: DataFrame, error_col: str = "error") -> DataFrame:
                        F.count_if(failed).alias("failed"))
 
 
-def stage_schedules(shifts: DataFrame, start: str, end: str) -> DataFrame:
+def stage_schedules(shifts: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Staff shift lines dated in ``[start, end)``, filed under the month of the shift date.
 
+    Without a bound the range is open on that side.
+
     The range tests the bare date column, so it reaches the scan as a
     pushed filter.
     """
     day = F.col("properfec")
-    rows = shifts.where((day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date")))
+    rows = shifts
+    if start is not None:
+        rows = rows.where(day >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(day < F.lit(end).cast("date"))
     anio, periodo = period_of(day)
     return rows.select(*[c for c in shifts.columns if c not in ("anio", "periodo")],
                        anio.alias("anio"), periodo.alias("periodo"))

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlake.session import new_work_dir
 from medlake.sources.load_log import log_load
 from medlake.sources.periods import closed_months_before
 from medlake.sources.sinks import overwrite_periods
@@ -28,20 +29,24 @@ def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name:
     """Write ``fact`` into ``target`` by month, log it, and return the written months.
 
     ``periods`` restricts the load to those months (others are neither
-    written nor logged); without it every month present in ``fact`` is
+    written nor logged, and a month without rows keeps its old ones and is not
+    logged); without it every month present in ``fact`` is
     replaced.
     """
     declared = list(periods) if periods is not None else None
     schema = fact.schema
-    if declared is None:
-        # The months present, from a pass over the fact pruned to its period
-        # column and combined map-side; bounded by the number of months.
-        listed = sorted(r["periodo"] for r in fact.select("periodo").distinct().collect()
-                        if r["periodo"] is not None)
-    else:
-        listed = declared
-    overwrite_periods(fact, target, periods=declared)
-    months = spark.createDataFrame([(p,) for p in listed], "periodo string")
+    # The fact is computed once, into the shared folder; months are listed and
+    # written from there.
+    staged = new_work_dir(spark, "staged_fact")
+    fact.write.parquet(staged)
+    rows = spark.read.schema(schema).parquet(staged)
+    if declared is not None:
+        rows = rows.where(period_filter(declared))
+    loaded = sorted(r["periodo"] for r in rows.select("periodo").distinct().collect()
+                    if r["periodo"] is not None)
+    listed = loaded if declared is None else declared
+    overwrite_periods(rows, target, periods=declared)
+    months = spark.createDataFrame([(p,) for p in loaded], "periodo string")
     if log_path:
         log_load(spark, log_path, table_name, target, schema, months, run_ts)
     written = read_partitioned(spark, target, schema)

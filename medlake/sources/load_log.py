@@ -40,8 +40,3 @@ def log_load(spark: SparkSession, log_path: str, table_name: str, target_path: s
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-
-
-def latest_refresh(log: DataFrame) -> DataFrame:
-    """Last refresh time per table: the maximum ``run_ts`` among its rows."""
-    return log.groupBy("table_name").agg(F.max("run_ts").alias("last_run_ts"))

@@ -112,11 +112,12 @@ def replicate_periods(spark: SparkSession, source_path: str, target_path: str,
                       schema, periods: Iterable[str]) -> None:
     """Copy the listed months from one store to another, replacing them there.
 
-    Only the listed partitions of the source are read.
+    Only the listed partitions of the source are read; a listed month that is
+    empty there becomes empty at the destination.
     """
     chosen = list(periods)
     source = read_partitioned(spark, source_path, schema).where(period_filter(chosen))
-    overwrite_periods(source, target_path, periods=chosen)
+    overwrite_periods(source, target_path, periods=chosen, clear_empty=True)
 
 
 def backfill(df: DataFrame, path: str, date_col: str,
@@ -144,7 +145,7 @@ def export_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a table as one folder of comma-separated parts.
 
     Dates are ``yyyy-MM-dd`` and timestamps ``yyyy-MM-dd HH:mm:ss``; NULL is
-    an empty field and a text holding a comma, quote or line break is quoted,
+    an empty field, an empty text is two quotes, blanks stay, and a text holding a comma, quote or line break is quoted,
     with quotes doubled.
     """
     (df.write.mode("overwrite")
@@ -155,6 +156,9 @@ def export_csv(df: DataFrame, path: str, header: bool = True) -> None:
        .option("quote", '"')
        .option("escape", '"')
        .option("nullValue", "")
+       .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 
@@ -167,6 +171,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], header: bo
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", "true")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .csv(path))
 
 
@@ -236,7 +242,7 @@ def refresh_catalogues(spark: SparkSession, sources: Mapping[str, Callable[[], D
             staged.write.mode("overwrite").parquet(target)
             report.append((name, target, "ok", spark.read.parquet(target).count(), None))
         except Exception as exc:
-            report.append((name, target, "failed", None, str(exc).splitlines()[0][:500]))
+            report.append((name, target, "failed", None, str(exc)))
     # One row per listed catalogue.
     return spark.createDataFrame(report, "catalogue string, target string, status string, "
                                          "rows bigint, error string")

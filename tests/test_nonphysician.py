@@ -74,7 +74,7 @@ def test_stage_keeps_one_row_per_active_visit_with_chains(spark):
     assert (r["fecha_solic"], r["fecha_cita"], r["turno"]) == ("20/02/2024", "05/03/2024", "08:00-14:00")
     assert (r["cod_tip_programacion_pers"], r["cod_estado_programacion"], r["pertenece"]) == ("2", "2", "EPS")
     other = rows[2]
-    assert other["turno"] is None and other["pertenece"] is None and other["anio_edad"] is None
+    assert other["turno"] == "-" and other["pertenece"] is None and other["anio_edad"] is None
 
 
 def test_fact_adds_primary_diagnosis_of_the_month(spark):
