@@ -42,9 +42,21 @@ NONMEDICAL_SUBACTIVITIES = ("003", "004", "005", "074", "262")
 #: Non-physician scheduled-hours programme line (service, activity, sub-activity).
 NURSING_LINE = ("E21", "B1", "005")
 
-#: Sex and patient-type labels.
+#: Areas whose outpatient procedures are staged.
+PROCEDURE_AREAS = ("01", "02", "03", "04", "05", "06")
+#: Procedures whose theatre record is audited, and the activities that the audit covers.
+LISTED = "1"
+AUDITED_ACTIVITIES = ("96", "91")
+#: Surgery: suspended request, order number of the first surgeon, void anaesthesia entry.
+REQUEST_SUSPENDED, FIRST_SURGEON, ANAESTHESIA_VOID = "3", "1", "00"
+#: Part of the sub-activity names of the preventive programme.
+PREVENTIVE_PROGRAMME = "PREVENIR"
+
+#: Sex, patient-type, pregnancy and infection labels.
 SEX_LABELS = {"1": "M", "0": "F"}
 PATIENT_TYPE_LABELS = {"1": "N", "2": "C", "3": "R"}
+PREGNANCY_LABELS = {"0": "NO GESTANTE", "1": "GESTANTE"}
+INFECTION_LABELS = {"0": "PACIENTE NO COVID", "1": "PACIENTE COVID"}
 #: Insurer code shown as EPS.
 INSURER_LABELS = {"2": "EPS"}
 

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from medlake.plans import appointments as appts
 from medlake import codes as C
 from medlake.functions.dates import parse_dmy
-from medlake.plans import (emergency, hours, noshow, noshow_model, outpatient, patients, privacy,
-                           quality, scoring, staging, warehouse)
+from medlake.plans import (emergency, hours, laboratory, noshow, noshow_model, outpatient, patients, privacy,
+                           procedures, productivity, quality, scoring, staging, surgery, warehouse)
+from medlake.plans.emergency_returns import emergency_returns as find_returns
 from medlake.session import new_work_dir, shared_dir
-from medlake.sources.tables import Tables
+from medlake.sources.tables import Tables, stream_table
+from medlake.streaming import attention_days
 
 #: Fixed run time of the ready-made jobs, so that reruns are comparable.
 RUN_TS = dt.datetime(2026, 1, 5, 10, 0, 0)
@@ -567,9 +569,9 @@ def pseudonymize_identifiers(spark: SparkSession, folder: str, key: str | None =
 # Staging -------------------------------------------------------------------
 
 def stage_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    """Appointments with their shift details, loaded by appointment month."""
+    """Appointments with their shift and patient details, loaded by appointment month."""
     t = Tables(spark, folder)
-    fact = staging.stage_appointments(t.appointments, t.shifts)
+    fact = staging.stage_appointments(t.appointments, t.shifts, t.persons)
     target, log = _wh(spark, "staged_appointments")
     return warehouse.load_periods(spark, fact, target, "staged_appointments", log, RUN_TS)
 
@@ -583,11 +585,12 @@ def stage_noshow_appointments(spark: SparkSession, folder: str, basis: str = "re
 
 def stage_visits(spark: SparkSession, folder: str, start: str | None = None,
                  end: str | None = None) -> DataFrame:
-    """Physician visits staged month by month with age details.
+    """Physician visits staged month by month with appointment, shift, patient and age details.
 
     All visits, or with ``start`` and ``end`` those of the calendar months they touch.
     """
-    fact = staging.stage_visits(Tables(spark, folder).visits)
+    t = Tables(spark, folder)
+    fact = staging.stage_visits(t.visits, t.appointments, t.shifts, t.persons)
     target, log = _wh(spark, "staged_visits")
     if start is not None and end is not None:
         from medlake.sources.sinks import backfill
@@ -627,6 +630,95 @@ def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return staging.status_counts(staging.registry_lookup(t.shifts, t.staff))
 
 
+# Procedures, surgery and laboratory -------------------------------------------
+
+def _by_month(spark: SparkSession, fact: DataFrame, name: str) -> DataFrame:
+    target, log = _wh(spark, name)
+    return warehouse.load_periods(spark, fact, target, name, log, RUN_TS)
+
+
+def stage_outpatient_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient procedure lines with patient and shift, loaded by month."""
+    t = Tables(spark, folder)
+    fact = procedures.stage_outpatient_procedures(t.encounters, t.persons, t.appointments, t.shifts)
+    return _by_month(spark, fact, "outpatient_procedures")
+
+
+def stage_ward_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency and inpatient procedures, loaded by month."""
+    t = Tables(spark, folder)
+    fact = procedures.stage_ward_procedures(t.encounters, t.persons, t.appointments, t.shifts)
+    return _by_month(spark, fact, "ward_procedures")
+
+
+def procedure_report(spark: SparkSession, folder: str, year: str | None = None) -> DataFrame:
+    """Outpatient procedures with names and labels, of all years or one."""
+    t = Tables(spark, folder)
+    return procedures.procedure_report(t.encounters, t.persons, t.appointments, t.shifts, year)
+
+
+def procedures_outside_theatre(spark: SparkSession, folder: str) -> DataFrame:
+    """Audited procedures of all care settings that no theatre record confirms."""
+    t = Tables(spark, folder)
+    chain = t.encounters, t.persons, t.appointments, t.shifts
+    return procedures.procedures_outside_theatre(
+        procedures.stage_outpatient_procedures(*chain), procedures.stage_ward_procedures(*chain),
+        surgery.stage_surgeries(t.surgery_requests, t.encounters, t.persons))
+
+
+def stage_surgeries(spark: SparkSession, folder: str) -> DataFrame:
+    """Operated procedures, loaded by month of the operation."""
+    t = Tables(spark, folder)
+    return _by_month(spark, surgery.stage_surgeries(t.surgery_requests, t.encounters, t.persons), "surgeries")
+
+
+def stage_suspended_surgeries(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspended surgery requests, loaded by scheduled month."""
+    t = Tables(spark, folder)
+    fact = surgery.stage_suspended_surgeries(t.surgery_requests, t.encounters, t.persons)
+    return _by_month(spark, fact, "suspended_surgeries")
+
+
+def stage_surgery_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Surgery requests with all their plain columns, loaded by scheduled month."""
+    return _by_month(spark, surgery.stage_surgery_requests(Tables(spark, folder).surgery_requests), "surgery_requests")
+
+
+def theatre_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly operating-theatre indicators per facility."""
+    return surgery.theatre_indicators(Tables(spark, folder).surgery_requests)
+
+
+def stage_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Exam lines of the preventive programme, loaded by month."""
+    t = Tables(spark, folder)
+    return _by_month(spark, laboratory.stage_lab_results(t.lab_results, t.encounters, t.persons), "lab_results")
+
+
+# Indicators over several facts --------------------------------------------------
+
+def emergency_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency patients who come back within 72 hours of a discharge."""
+    t = Tables(spark, folder)
+    return find_returns(t.admissions, t.attentions)
+
+
+def consultation_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered consultations per credited physician hour."""
+    t = Tables(spark, folder)
+    credited = hours.effective_hours(t.shifts, t.appointments, t.staff, t.crosswalk)
+    return productivity.consultation_yield(credited, countable_visits(spark, folder))
+
+
+def daily_attention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency attentions per day and care unit, counted from a stream of the attention table."""
+    t, root = Tables(spark, folder), new_work_dir(spark, "attention_days")
+    counts = attention_days.daily_attention_counts(stream_table(spark, folder, "attentions"), t.movements)
+    query = attention_days.write_attention_days(counts, f"{root}/days", f"{root}/checkpoint")
+    query.awaitTermination()
+    return attention_days.read_attention_days(spark, f"{root}/days")
+
+
 # Text normalisation ----------------------------------------------------------
 
 def scrub_text(spark: SparkSession, folder: str) -> DataFrame:

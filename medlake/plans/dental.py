@@ -19,8 +19,7 @@ from medlake.functions.text import concat_fields
 from medlake.operators.groups import best_per_key
 from medlake.operators.joins import apply_crosswalk, join_primary_detail, pair_keys
 from medlake.plans.appointments import ACTIVITY_KEYS, SHIFT_KEY
-from medlake.plans.nonphysician import ENCOUNTER, _patient_per_document
-from medlake.plans.staging import SHIFT_SOURCE_KEY, one_shift_per_key
+from medlake.plans.chains import ENCOUNTER, join_patient, join_shift
 
 #: Encounter attendance flag of an attended encounter.
 ENCOUNTER_ATTENDED = "1"
@@ -50,13 +49,8 @@ def stage_dental_visits(appointments: DataFrame, encounters: DataFrame, dental:
     z = dental.select(*[F.col(c).alias(f"__z_{c}") for c in ENCOUNTER], "fecha_hora_atencion",
                       "cod_cpms", "cod_tipo_consulta", "cod_result_atencion")
     a = a.join(z, pair_keys(a, z, [(c, f"__z_{c}") for c in ENCOUNTER]), "inner")
-    sh = one_shift_per_key(shifts)
-    sh = sh.select(*[F.col(c).alias(f"__s_{c}") for c in SHIFT_SOURCE_KEY], *[
-        c for c in ("propertipoprogperscod", "properprohortot", "estprogcitcod", "motsusprogcod")])
-    a = a.join(sh, pair_keys(a, sh, [(k, f"__s_{s}") for k, s in zip(SHIFT_KEY, SHIFT_SOURCE_KEY)]),
-               "left")
-    pat = _patient_per_document(persons)
-    a = a.join(pat, a["doc_paciente"] == pat["__p_doc"], "left")
+    a = join_shift(a, shifts, SHIFT_KEY)
+    a = join_patient(a, persons, "doc_paciente")
     years, months, _ = age_parts("pernacfec", "fecha_cita")
     anio, periodo = period_of(F.col("fecha_hora_atencion"))
     start, end = format_hour_minute("horaini"), format_hour_minute("horafin")

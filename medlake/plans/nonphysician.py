@@ -16,13 +16,10 @@ from medlake import codes as C
 from medlake.functions.codes import decode
 from medlake.functions.dates import age_parts, format_day, format_hour_minute, period_of
 from medlake.functions.text import concat_fields
-from medlake.operators.groups import best_per_key
-from medlake.operators.joins import join_primary_detail, pair_keys
+from medlake.operators.joins import join_primary_detail
 from medlake.plans.appointments import SHIFT_KEY
-from medlake.plans.persons import enrolment_date
-from medlake.plans.staging import SHIFT_SOURCE_KEY, one_shift_per_key
+from medlake.plans.chains import join_appointment, join_patient, join_shift
 
-ENCOUNTER = ["cod_oricentro", "cod_centro", "acto_med"]
 VISIT_COLUMNS = [
     "cod_oricentro", "cod_centro", "periodo", "anio", "hora_aten", "cod_area", "cod_servicio",
     "cod_actividad", "cod_subactividad", "cod_tipdoc_medico", "dni_medico", "fecha_atencion",
@@ -33,22 +30,6 @@ VISIT_COLUMNS = [
 ]
 
 
-def _appointment_per_encounter(appointments: DataFrame) -> DataFrame:
-    """One appointment per encounter (repeated rows collapse), with its shift key and dates."""
-    details = [c for c in SHIFT_KEY if c not in ENCOUNTER] + ["fecha_solicitud"]
-    one = best_per_key(appointments.select(*ENCOUNTER, *details), ENCOUNTER, details, details)
-    return one.select(*[F.col(c).alias(f"__c_{c}") for c in ENCOUNTER + details])
-
-
-def _patient_per_document(persons: DataFrame) -> DataFrame:
-    """The newest-enrolled record of each identity document number."""
-    cols = ["pertipdocidencod", "pernacfec", "persexocod", "percenasiadscod", "pertipoparecod"]
-    newest = best_per_key(persons.where(F.col("perdocidennum").isNotNull())
-                          .withColumn("__enrol", enrolment_date("perinsfec")),
-                          ["perdocidennum"], ["__enrol", "persecnum"], cols, largest=True)
-    return newest.select(F.col("perdocidennum").alias("__p_doc"), *cols)
-
-
 def stage_nonmedical_visits(visits: DataFrame, appointments: DataFrame, shifts: DataFrame,
                             persons: DataFrame) -> DataFrame:
     """Active non-physician visits by visit date with appointment, shift and patient details.
@@ -59,16 +40,9 @@ def stage_nonmedical_visits(visits: DataFrame, appointments: DataFrame, shifts:
     person keep NULL details.
     """
     active = visits.where(F.col("cod_estado_registro") == C.ACTIVE)
-    appt = _appointment_per_encounter(appointments)
-    v = active.join(appt, pair_keys(active, appt, [(c, f"__c_{c}") for c in ENCOUNTER]), "left")
-    sh = one_shift_per_key(shifts)
-    sh = sh.select(*[F.col(c).alias(f"__s_{c}") for c in SHIFT_SOURCE_KEY],
-                   "propertipoprogperscod", "estprogcitcod", "motsusprogcod")
-    appt_key = [f"__c_{c}" for c in SHIFT_KEY]
-    v = v.join(sh, pair_keys(v, sh, [(a, f"__s_{s}") for a, s in zip(appt_key, SHIFT_SOURCE_KEY)]),
-               "left")
-    pat = _patient_per_document(persons)
-    v = v.join(pat, v["doc_paciente"] == pat["__p_doc"], "left")
+    v = join_appointment(active, appointments)
+    v = join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY])
+    v = join_patient(v, persons, "doc_paciente")
     years, months, _ = age_parts("pernacfec", "fecha_atencion")
     anio, periodo = period_of(F.col("fecha_atencion"))
     start, end = format_hour_minute("__c_horaini"), format_hour_minute("__c_horafin")

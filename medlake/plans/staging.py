@@ -13,39 +13,35 @@ from pyspark.sql import functions as F
 
 from medlake import codes as C
 from medlake.functions.codes import age_band, decode, life_stage
-from medlake.functions.dates import parse_dmy, period_of
+from medlake.functions.dates import age_parts, format_hour_minute, parse_dmy, period_of
+from medlake.functions.text import concat_fields
 from medlake.operators.groups import best_per_key
 from medlake.operators.joins import pair_keys
 from medlake.plans.appointments import SHIFT_KEY
+from medlake.plans.chains import join_appointment, join_patient, join_shift
 
-#: Shift columns in the order of the appointment shift key.
-SHIFT_SOURCE_KEY = ["oricenasicod", "cenasicod", "arehoscod", "servhoscod", "actcod", "actespcod",
-                    "tipdocidenpercod", "perasisdocidennum", "properfec", "properturhorini",
-                    "properturhorfin"]
-SHIFT_DETAILS = ["propertipoprogperscod", "properprohortot", "estprogcitcod", "motsusprogcod"]
 
+PATIENT_COLUMNS = {"pertipdocidencod": "cod_tipdoc_paciente", "pertipoparecod": "cod_tipo_parentesco",
+                   "percenasiadscod": "cas_persona"}
+SHIFT_COLUMNS = {"propertipoprogperscod": "cod_tipo_programacion", "properprohortot": "horas_programadas",
+                 "estprogcitcod": "cod_estado_programacion", "motsusprogcod": "cod_motivo_suspension"}
 
-def one_shift_per_key(shifts: DataFrame) -> DataFrame:
-    """One shift line per 11-column key: the first by its detail columns (repeats collapse)."""
-    return best_per_key(shifts.select(*SHIFT_SOURCE_KEY, *SHIFT_DETAILS), SHIFT_SOURCE_KEY,
-                        SHIFT_DETAILS, SHIFT_DETAILS)
 
+def _details(day: str) -> list:
+    """Shift and patient details, with the age in years and months on ``day``."""
+    years, months, _ = age_parts("pernacfec", day)
+    return [*[F.col(c).alias(n) for c, n in {**SHIFT_COLUMNS, **PATIENT_COLUMNS}.items()],
+            years.alias("edad_anios"), months.alias("edad_meses")]
 
-def stage_appointments(appointments: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Appointments by appointment date with their shift's programme, hours and state.
 
-    The age is the stored one.  Appointments whose shift key matches no
-    shift keep NULL shift details.
+def stage_appointments(appointments: DataFrame, shifts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Appointments by appointment date with their shift's programme and their patient.
+
+    The stored age stays; ``edad_anios`` and ``edad_meses`` are those of the person's
+    birth date.  Appointments without a matching shift or person keep NULL details.
     """
-    sh = one_shift_per_key(shifts)
-    sh = sh.select(*[F.col(c).alias(f"__s_{c}") for c in SHIFT_SOURCE_KEY], *SHIFT_DETAILS)
-    test = pair_keys(appointments, sh, [(a, f"__s_{s}") for a, s in zip(SHIFT_KEY, SHIFT_SOURCE_KEY)])
-    joined = appointments.join(sh, test, "left")
-    return joined.select(*appointments.columns,
-                         F.col("propertipoprogperscod").alias("cod_tipo_programacion"),
-                         F.col("properprohortot").alias("horas_programadas"),
-                         F.col("estprogcitcod").alias("cod_estado_programacion"),
-                         F.col("motsusprogcod").alias("cod_motivo_suspension"),
+    joined = join_patient(join_shift(appointments, shifts, SHIFT_KEY), persons, "doc_paciente")
+    return joined.select(*appointments.columns, *_details("fecha_cita"),
                          decode("cod_tipo_paciente", C.PATIENT_TYPE_LABELS).alias("tipo_paciente"))
 
 
@@ -77,14 +73,25 @@ def stage_noshow_appointments(appointments: DataFrame, basis: str = "request") -
                          .alias("atendida"), anio.alias("anio"), periodo.alias("periodo")))
 
 
-def stage_visits(visits: DataFrame) -> DataFrame:
-    """Physician visits with age band, life stage and sex label, in the visit's month."""
-    return visits.select(*[c for c in visits.columns if c not in ("anio", "periodo")],
-                         age_band("anio_edad").alias("edad_clasificado"),
-                         life_stage("anio_edad").alias("etapa_vida"),
-                         decode("sexo", C.SEX_LABELS).alias("sexo_desc"),
-                         *[c.alias(n) for c, n in zip(period_of(F.col("fecha_atencion")),
-                                                      ("anio", "periodo"))])
+def stage_visits(visits: DataFrame, appointments: DataFrame, shifts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Physician visits with their appointment, shift, patient and age details, in the visit's month.
+
+    One row per visit row.  The shift is that of the visit's appointment; visits without
+    an appointment, shift or person keep NULL details.  ``turno`` keeps its dash then.
+    """
+    v = join_appointment(visits, appointments)
+    v = join_patient(join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY]), persons, "doc_paciente")
+    start, end = format_hour_minute("__s_properturhorini"), format_hour_minute("__s_properturhorfin")
+    return v.select(*[c for c in visits.columns if c not in ("anio", "periodo")],
+                    F.col("__c_cod_area").alias("cod_area"),
+                    F.col("__c_cod_tipdoc_medico").alias("cod_tipdoc_medico"),
+                    F.col("__c_fecha_solicitud").alias("fecha_solicitud"),
+                    F.col("__c_fecha_cita").alias("fecha_cita"), start.alias("horaini"), end.alias("horafin"),
+                    concat_fields([start, end], "-").alias("turno"), *_details("fecha_atencion"),
+                    age_band("anio_edad").alias("edad_clasificado"),
+                    life_stage("anio_edad").alias("etapa_vida"),
+                    decode("sexo", C.SEX_LABELS).alias("sexo_desc"),
+                    *[c.alias(n) for c, n in zip(period_of(F.col("fecha_atencion")), ("anio", "periodo"))])
 
 
 ATT_KEYS = ["ateemeoricenasicod", "ateemecenasicod", "ateemeactmednum", "ateemesecnum"]

@@ -29,6 +29,15 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table as a stream, whether it is one file or a folder that files arrive in.
+
+    The path is given as a pattern: the file source takes a plain path for a folder.
+    """
+    schema = scan_table(spark, root, name).schema
+    return spark.readStream.schema(schema).parquet(table_path(root, name)[:-1] + "[t]")
+
+
 class Tables:
     """Attribute access to the tables of one folder: ``Tables(spark, root).visits``."""
 

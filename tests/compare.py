@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ["appointments", "shifts", "staff", "visits", "diagnoses", "crosswalk",
           "noshow_features", "admissions", "movements", "attentions",
-          "emergency_diagnoses", "emergency_crosswalk"]
+          "emergency_diagnoses", "emergency_crosswalk", "persons", "encounters",
+          "surgery_requests", "lab_results"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -28,14 +28,15 @@ def test_staging_keeps_one_row_per_source_row(spark, scale):
     t = jobs.Tables(spark, folder)
     staged = jobs.stage_appointments(spark, folder)
     assert staged.count() == t.appointments.count()
-    assert staged.drop("cod_tipo_programacion", "horas_programadas", "cod_estado_programacion",
-                       "cod_motivo_suspension", "tipo_paciente").exceptAll(t.appointments).count() == 0
+    assert staged.select(t.appointments.columns).exceptAll(t.appointments).count() == 0
+    assert staged.where("cod_tipdoc_paciente is not null and edad_anios is not null").count() > 0
     visits = jobs.stage_visits(spark, folder, "2024-03-10", "2024-04-02")
     months = {r[0] for r in visits.select("periodo").distinct().collect()}
     assert months <= {"202403", "202404"}
     want = t.visits.where((F.col("fecha_atencion") >= "2024-03-01") &
                           (F.col("fecha_atencion") < "2024-05-01")).count()
     assert visits.count() == want
+    assert visits.where("cod_tipdoc_paciente is not null and edad_anios is not null").count() > 0
     lines = jobs.stage_emergency_encounters(spark, folder)
     assert lines.count() <= t.emergency_diagnoses.count()
     assert lines.where(F.col("periodo") != F.date_format("fecha_atencion", "yyyyMM")).count() == 0
