@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from medlake.llm.rolling import content_runs
 from medlake.llm.text_batches import blocks_of_rows, stored
@@ -55,6 +57,29 @@ def covered(runs: list, window: int) -> tuple[np.ndarray, np.ndarray]:
     return merged(start, start + count + window - 1)
 
 
+def cut_texts(rows: DataFrame, columns: list[str], text_col: str, added: str,
+              cut: Callable[[str, list | None], tuple]) -> DataFrame:
+    """The ``columns`` of ``rows`` and those that ``cut`` makes of each text and its ``_runs``.
+
+    ``added`` declares the new columns as a schema text; they replace columns of the same
+    names.  Texts are cut a block at a time, so a task holds few of them at once.
+    """
+    new_fields = StructType.fromDDL(added)
+    kept = [c for c in columns if c not in new_fields.names]
+    source = rows.select(F.col("_runs"), F.col(text_col).alias("_text"), *[c for c in kept if c != text_col])
+    order = ["_text" if c == text_col else c for c in kept]
+    schema = StructType([StructField(c, source.schema[c].dataType) for c in order] + new_fields.fields)
+    made, names = to_arrow_schema(new_fields), schema.names
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in blocks_of_rows(batches, text_at=1):
+            new = zip(*(cut(text, runs) for text, runs in zip(texts, block.column(0).to_pylist())))
+            arrays = [pa.array(values, field.type) for values, field in zip(new, made)]
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in order), *arrays], names=names)
+
+    return source.mapInArrow(task, schema).withColumnRenamed("_text", text_col)
+
+
 def repeated_runs(docs: DataFrame, symbols: Callable[[str], np.ndarray], window: int, gram: int,
                   compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The windows of each text that a text with a smaller id has.

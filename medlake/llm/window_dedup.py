@@ -18,13 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.llm.repeated_runs import covered, keyed_texts, repeated_runs
+from medlake.llm.repeated_runs import covered, cut_texts, keyed_texts, repeated_runs
 from medlake.llm.rolling import Rolling, mix
 from medlake.llm.text_batches import blocks_of_rows, stored, worker_cache
 
@@ -84,21 +83,15 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     keyed, texts = keyed_texts(docs, id_col, text_col)
     spans = repeated_runs(texts, word_hashes, window, GRAM, lambda asked: _repeated_windows(asked, window))
 
-    @F.pandas_udf("n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string")
-    def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, found in zip(text, runs):
-            words = (value or "").encode().split()
-            removed, spans = 0, []
-            if found is not None:
-                starts, ends = covered(found, window)
-                removed, total = int((ends - starts).sum()), len(words)
-                spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
-                keep = np.append(0, ends), np.append(starts, total)
-                words = [w for a, b in zip(*keep) for w in words[a:b]]
-            rows.append((len(words) + removed, removed, spans, b" ".join(words).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "removed", "kept_text"])
-
-    out = keyed.join(spans, ["_id", "_key"], "left").withColumn("_cut", cut(F.col(text_col), F.col("_runs")))
-    added = ["n_words", "n_removed", "removed", "kept_text"]
-    return out.select(*(c for c in docs.columns if c not in added), *(F.col(f"_cut.{c}") for c in added))
+    def cut(text: str, found: list | None) -> tuple:
+        words = text.encode().split()
+        total, removed, spans = len(words), 0, []
+        if found is not None:
+            starts, ends = covered(found, window)
+            removed = int((ends - starts).sum())
+            spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
+            words = [w for a, b in zip(np.append(0, ends), np.append(starts, total)) for w in words[a:b]]
+        return total, removed, spans, b" ".join(words).decode()
+
+    added = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
+    return cut_texts(keyed.join(spans, ["_id", "_key"], "left"), docs.columns, text_col, added, cut)
