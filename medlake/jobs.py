@@ -105,7 +105,7 @@ def refresh_recent(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     target, log = _wh(spark, "visit_classification")
     return warehouse.restate_recent(
-        spark, lambda: outpatient.classify_visits(t.visits, t.diagnoses, t.crosswalk),
+        spark, lambda recent: outpatient.classify_visits(t.visits.where(recent), t.diagnoses.where(recent), t.crosswalk),
         target, "visit_classification", log, as_of="2025-03-10", n=2,
         include_current=False, run_ts=RUN_TS)
 
@@ -340,7 +340,7 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(noshow.LABEL, "prob_desercion", "prediccion")
 
 
-def _fit_forest(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+def fit_forest(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     model, scored = noshow_model.train_and_score(_model_input(_split(spark, folder)),
                                                  noshow_model.random_forest(100, 42))
     path = f"{new_work_dir(spark, 'noshow_forest')}/model"
@@ -350,25 +350,22 @@ def _fit_forest(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """100-tree forest fitted on the training rows and saved with its encoding; test rows scored."""
-    _, scored = _fit_forest(spark, folder)
+    _, scored = fit_forest(spark, folder)
     return scored.select(noshow.LABEL, "prob_desercion", "prediccion")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most important slots of the saved forest."""
-    path, _ = _fit_forest(spark, folder)
+    path, _ = fit_forest(spark, folder)
     return noshow_model.feature_importance(spark, noshow_model.load_model(path), 20)
 
 
-def score_appointments(spark: SparkSession, folder: str, model_path: str | None = None,
+def score_appointments(spark: SparkSession, folder: str, model_path: str,
                        threshold: float = 0.3) -> DataFrame:
-    """Score every clean row with a saved forest and write the scored rows.
+    """Score every clean row with the forest that an earlier run saved, and write the scored rows.
 
-    Without ``model_path`` a forest is first trained and saved, and then
-    loaded back from storage like any earlier run's model.
+    Nothing is trained here; :func:`fit_forest` returns the path of the forest it saves.
     """
-    if model_path is None:
-        model_path, _ = _fit_forest(spark, folder)
     model = noshow_model.load_model(model_path)
     rows = _model_input(_clean(spark, folder))
     scored = noshow_model.score(model, rows, threshold)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.session import new_work_dir
@@ -57,16 +57,18 @@ def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name:
     return written.select(*(columns or fact.columns))
 
 
-def restate_recent(spark: SparkSession, build: Callable[[], DataFrame], target: str,
+def restate_recent(spark: SparkSession, build: Callable[[Column], DataFrame], target: str,
                    table_name: str, log_path: str | None, as_of, n: int = 2,
                    include_current: bool = False,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     """Recompute the last ``n`` closed months before ``as_of`` (and its month if asked).
 
-    The fact is built from the whole inputs, so late records of those months
-    are included, and only the restated months are replaced and logged.
+    ``build`` gets the test for those months and applies it to its inputs, so that only
+    their rows are read, late records included.  Only the restated months are replaced
+    and logged.
     """
     months = closed_months_before(as_of, n, include_current)
-    fact = build().where(period_filter(months))
+    recent = period_filter(months)
+    fact = build(recent).where(recent)
     return load_periods(spark, fact, target, table_name, log_path,
                         run_ts or dt.datetime.now().replace(microsecond=0), periods=months)

@@ -106,7 +106,7 @@ def test_models_beat_chance_and_repeat(spark):
 
 def test_saved_forest_scores_identically(spark):
     folder = data_dir("sf0.01")
-    path, _ = jobs._fit_forest(spark, folder)
+    path, _ = jobs.fit_forest(spark, folder)
     first = jobs.score_appointments(spark, folder, model_path=path)
     second = jobs.score_appointments(spark, folder, model_path=path)
     assert _multiset(first) == _multiset(second)
