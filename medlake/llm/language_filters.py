@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.rolling import Rolling, mix
-from medlake.llm.text_batches import blocks_of_rows
+from medlake.llm.text_batches import blocks_of_rows, release_worker_cache, stored
 
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -91,6 +91,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     places = {name: i for i, name in enumerate(languages)}
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_cache()
         for block, texts in blocks_of_rows(batches, text_at=0):
             names = np.array(block.column(1).to_pylist(), object)
             for name in set(names):
@@ -99,7 +100,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 yield pa.record_batch({"gram": grams.view(np.int64), "lang": np.full(len(grams), places[name]),
                                        "n": counts.astype(np.int64)})
 
-    counts = drawn.mapInArrow(task, "gram long, lang long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    counts = stored(drawn.mapInArrow(task, "gram long, lang long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")),
+                    "gram-counts")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
         return LanguageFilter([], np.zeros(0, np.uint64), np.zeros(0, np.uint64), settings)
@@ -127,5 +129,6 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "t
         found = [shared.value.predict(t or "") for t in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", predict(text_col)).withColumns(
+    # not deterministic to the optimizer: a filter on the result would else predict every text twice
+    return docs.withColumn("_found", predict.asNondeterministic()(text_col)).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

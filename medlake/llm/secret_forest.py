@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.llm.text_batches import blocks_of_rows
+from medlake.llm.text_batches import blocks_of_rows, release_worker_cache
 
 #: A word of key letters with both a digit and a letter.
 CANDIDATE = re.compile(r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*\d)(?=[\d_+/\-]*[A-Za-z])[\w+/\-]{12,}={0,2}", re.ASCII)
@@ -41,6 +41,7 @@ _COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
 def dictionary_words(docs: DataFrame, text_col: str = "text", words: int = 20_000) -> frozenset[str]:
     """The most frequent words of 3 to 12 small letters in all texts."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_cache()
         counts: Counter = Counter()
 
         def take():

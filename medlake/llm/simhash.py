@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.components import component_roots
-from medlake.llm.text_batches import blocks_of_rows, stored
+from medlake.llm.text_batches import blocks_of_rows, release_worker_cache, stored
 
 #: Fingerprints of one key that meet in one group; larger keys are dealt out in parts, and parts meet in pairs.
 PART = 2048
@@ -51,6 +51,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kind = docs.schema[id_col].dataType.simpleString()
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_cache()
         for rows, texts in blocks_of_rows(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pa.record_batch({"id": rows.column(0), "fingerprint": pa.array(prints.view(np.int64))})

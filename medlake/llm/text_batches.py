@@ -29,6 +29,12 @@ def worker_cache(name: Any, make: Callable[[], Any]) -> Any:
     return _kept[1]
 
 
+def release_worker_cache() -> None:
+    """Let go of what an earlier job left in this Python worker."""
+    global _kept
+    _kept = (None, None)
+
+
 def blocks_of_rows(batches: Iterable[pa.RecordBatch], text_at: int = 1
                    ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Yield slices of the batches with their texts (null becomes empty).
