@@ -60,8 +60,6 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .mapInArrow(task, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col))
 
 
-
-
 def trie_links(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint, the smallest position it is linked to within its group.
 

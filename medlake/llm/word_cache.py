@@ -2,7 +2,7 @@
 
 Byte-pair merges never cross the border between two words, so a text's ids are
 its words' ids in a row.  Each task encodes a word the first time it meets it and
-looks it up afterwards, which is several times faster than encoding every text.
+looks it up afterwards, which saves the more the oftener words return.
 """
 
 from __future__ import annotations
