@@ -2,8 +2,8 @@
 
 Neighbouring windows that share their smallest gram form a run.  If all a run covers
 occurs in an earlier text, so do its windows.  Only where texts share a gram but not
-the whole run (the edges of passages) are single windows compared, once for each
-distinct run; the caller says how.
+the whole run (the edges of passages) are single windows compared, wherever a distinct
+run stands in the first text that has it; the caller says how.
 """
 
 from __future__ import annotations
@@ -91,14 +91,15 @@ def repeated_runs(docs: DataFrame, symbols: Callable[[str], np.ndarray], window:
     """
     runs = stored(docs.mapInArrow(lambda b: _runs(b, symbols, window, gram),
                                   "label long, covered long, id long, text_key long, start long, count long"), "runs")
-    groups = runs.groupBy("label", "covered").agg(
-        F.min(F.struct("id", "text_key", "start", "count")).alias("first"), F.max("id").alias("last_id"))
-    repeated = groups.where("last_id > first.id").select("label", "covered", F.col("first.id").alias("first_id"))
+    repeated = runs.groupBy("label", "covered").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("last_id > first_id")
     whole = runs.join(repeated, ["label", "covered"]).where("id > first_id").select("id", "text_key", "start", "count")
-    mixed = runs.groupBy("label").agg(F.min("covered").alias("a"), F.max("covered").alias("b"),
-                                      F.min("id").alias("c"), F.max("id").alias("d")).where("a <> b and c <> d").select("label")
-    edges = (groups.join(mixed, "label").select("first.*").groupBy("id", "text_key")
-             .agg(F.collect_list(F.struct("start", "count")).alias("runs")))
+    labels = runs.groupBy("label").agg(F.min("covered").alias("a"), F.max("covered").alias("b"),
+                                       F.min("id").alias("c"), F.max("id").alias("d")).where("a <> b and c <> d").select("label")
+    # stored, so that the join can split a common label over tasks
+    mixed = stored(runs.join(labels, "label"), "mixed-runs")
+    first = mixed.groupBy("label", "covered").agg(F.min("id").alias("id"))
+    edges = (mixed.join(first, ["label", "covered", "id"]).groupBy("id", "text_key")
+             .agg(F.collect_set(F.struct("start", "count")).alias("runs")))
     single = compare(docs.join(edges, ["id", "text_key"]).select("id", "text_key", "text", "runs"))
     return (whole.unionByName(single.withColumn("count", F.lit(1).cast("long")))
             .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))

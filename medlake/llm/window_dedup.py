@@ -8,7 +8,7 @@ that lose none:
 1. Neighbouring windows that share their smallest gram form a run.  If all a run
    covers occurs in an earlier document, so do its windows.
 2. Only where documents share a gram but not the whole run (the edges of passages)
-   are single windows counted, once for each distinct run.
+   are single windows counted, in the first document that has the run.
 
 Removed windows merge into maximal intervals of words.
 """
