@@ -1,9 +1,9 @@
 """Find credentials in texts with a random forest.
 
-Any word of letters and digits may be a key, a digest, a part number or a file name.
-The forest tells them apart by the candidate's length, its character transitions, how
-much of it the corpus's own dictionary covers, whether it is part of a path, and the
-words next to it.  It learns from labelled findings; ``planted_findings`` makes them by
+Any word of letters and digits may be a key, a digest, a part number or a file name, and
+whatever is assigned to a password may be one or a plain word.  The forest tells them
+apart by the candidate's length, its character transitions, how much of it the corpus's
+own dictionary covers, whether it is part of a path, and what stands next to it.  It learns from labelled findings; ``planted_findings`` makes them by
 putting generated credentials and look-alikes into the corpus's own sentences.
 """
 
@@ -29,11 +29,23 @@ from medlake.llm.text_batches import blocks_of_rows, release_worker_cache
 
 #: A word of key letters with both a digit and a letter.
 CANDIDATE = re.compile(r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*\d)(?=[\d_+/\-]*[A-Za-z])[\w+/\-]{12,}={0,2}", re.ASCII)
+#: A word that begins as the keys of well-known services do.
+PREFIXED = re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k_(?:live|test)_|xox[abeprs]-|glpat-)"
+                      r"[^\s\"'`<>,;()\[\]{}]*[^\s\"'`<>,;()\[\]{}.:!?\\]")
+_ANNOUNCED = (r"(?i:passw(?:or)?d|pwd|secret|token|api[_\-]?key|access[_\-]?key|auth|bearer|credential|private)"
+              r"(?:s|[_\-A-Z][\w\-]{0,40})?[\\\"'`\])]{0,4}\s{0,9}(?::=|=>|={1,3}|:)\s{0,9}")
+#: What is assigned to a name with a credential word: all between quotes, or up to white space or a quote.
+ASSIGNED = re.compile(_ANNOUNCED + r"""(?="((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`"""
+                      r"""|\\?["'`]?([^\s"'`]*[^\s"'`.,;:()\[\]{}\\]))""")
+_ASSIGNS = re.compile(_ANNOUNCED + r"""\\?["'`]?$""")
 #: Words that announce a credential, and words that announce something harmless.
 SECRET_WORDS = frozenset("password passwd pwd secret token apikey api_key access_key auth bearer credential private".split())
 HARMLESS_WORDS = frozenset("sha sha1 sha256 md5 digest checksum commit revision uuid guid version build etag id ref".split())
-FEATURES = ["length", "class_changes", "digits", "capitals", "letter_kinds", "dictionary", "path", "secret_word", "harmless_word"]
+FEATURES = ["length", "class_changes", "digits", "capitals", "letter_kinds", "dictionary", "path", "secret_word", "harmless_word",
+            "symbols", "assigned", "known_prefix"]
 _NEAR = 40
+#: Credentials from this length on are masked inside longer words too.
+_LONG = 12
 _WORD = re.compile(r"[a-z]{3,}")
 _COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -60,6 +72,12 @@ def dictionary_words(docs: DataFrame, text_col: str = "text", words: int = 20_00
     return frozenset(r["word"] for r in found.orderBy(F.desc("n"), "word").limit(words).collect())
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Where the text may have a credential; a candidate can lie in a longer one."""
+    return sorted({m.span() for pattern in (CANDIDATE, PREFIXED) for m in pattern.finditer(text)}
+                  | {m.span(m.lastindex) for m in ASSIGNED.finditer(text)})
+
+
 def _covered(word: str, dictionary: frozenset[str]) -> float:
     """Share of the characters that lie in dictionary words, longest words first."""
     done, at = 0, 0
@@ -79,11 +97,19 @@ def features(text: str, start: int, end: int, dictionary: frozenset[str]) -> tup
     return (float(len(word)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(word), kinds.count("d") / len(word),
             kinds.count("u") / len(word), len(set(word)) / len(word), _covered(word.lower(), dictionary),
             float("/" in word or before[-1:] in ("/", "\\", ".") or after[:1] in ("/", "\\") or "://" in before[-12:]),
-            float(not SECRET_WORDS.isdisjoint(stem)), float(not HARMLESS_WORDS.isdisjoint(stem)))
+            float(not SECRET_WORDS.isdisjoint(stem)), float(not HARMLESS_WORDS.isdisjoint(stem)),
+            kinds.count("s") / len(word), float(bool(_ASSIGNS.search(before))), float(bool(PREFIXED.match(word))))
+
 
+#: Values that say something of a credential and are none.
+_PLAIN = "none null true false required optional missing invalid expired string text value changed empty hidden unknown".split()
 
-def _made_up(rng: random.Random) -> tuple[str, str, str, int]:
-    """Words before, the candidate, words after, and 1 for a credential.  All are generated."""
+
+def _made_up(rng: random.Random, words: list[str]) -> tuple[str, str, str, int]:
+    """What stands before, the candidate, what stands after, and 1 for a credential.
+
+    All credentials are generated; plain values are also taken from ``words``.
+    """
     def draw(letters: str, low: int, high: int) -> str:
         while True:
             word = "".join(rng.choices(letters, k=rng.randint(low, high)))
@@ -94,11 +120,33 @@ def _made_up(rng: random.Random) -> tuple[str, str, str, int]:
     if rng.random() < 0.3:
         cue = cue.upper()
     harmless = rng.choice(sorted(HARMLESS_WORDS)) + rng.choice([" ", ": ", "="])
+    quote = rng.choice(["", '"', "'"])
+    assigned = cue + rng.choice(["=", " = ", ": ", ":"]) + quote
+    plain = [w for w in (w.strip(string.punctuation) for w in words) if w.isalpha()] or _PLAIN
+
+    def free(letters: str, low: int, high: int) -> str:
+        return "".join(rng.choices(letters, k=rng.randint(low, high)))
+
+    def phrase() -> str:
+        at = rng.randrange(len(plain))
+        return " ".join(plain[at:at + rng.randint(2, 8)]) if quote else plain[at]
+
     return rng.choice([
         lambda: (cue + sign, draw(hexa, 16, 48), '"' * sign.endswith('"'), 1),
         lambda: (cue + sign, draw(mixed, 12, 48), '"' * sign.endswith('"'), 1),
-        lambda: ("", "AKIA" + draw(string.ascii_uppercase + "234567", 16, 16), "", 1),
-        lambda: ("", rng.choice(["ghp_", "sk_live_", "xoxb-", "glpat-"]) + draw(mixed, 20, 40), "", 1),
+        lambda: ("", "AKIA" + free(string.ascii_uppercase + rng.choice(["", "234567"]), 16, 16), "", 1),
+        lambda: ("", rng.choice(["ghp_", "sk_live_", "xoxb-", "glpat-"]) + free(mixed, 20, 40), "", 1),
+        lambda: (assigned, free(mixed, 6, 16), quote, 1),
+        lambda: (assigned, free(string.ascii_letters, 8, 24), quote, 1),
+        lambda: (assigned, free(mixed + "!#$%&*+-@^_~?", 6, 24), quote, 1),
+        lambda: (assigned, rng.choice([str.title, str.lower])(rng.choice(plain)) + free("!#$@_-.", 0, 1) + free(string.digits, 1, 4)
+                 + rng.choice(["", "!", "#", rng.choice(plain).title() + free(string.digits, 1, 3)]), quote, 1),
+        lambda: (assigned, rng.choice(plain), quote, 0),
+        lambda: (assigned, phrase(), quote, 0),
+        lambda: (assigned, rng.choice(_PLAIN), quote, 0),
+        lambda: (cue + rng.choice(["s=", "s: ", " = ", ": "]), str(rng.randint(0, 10 ** rng.randint(1, 6))), "", 0),
+        lambda: (cue + rng.choice(["=", " = "]), rng.choice(["self", "config", "os.environ", "request", "args", "settings"])
+                 + rng.choice([".", "_", ".get_"]) + rng.choice([cue.lower(), *_PLAIN]), rng.choice(["", "()", ","]), 0),
         lambda: (harmless, draw(hexa, 16, 64), "", 0),
         lambda: (harmless, str(uuid.UUID(int=rng.getrandbits(128))), "", 0),
         lambda: ("", draw(hexa, 16, 40), "", 0),
@@ -122,7 +170,7 @@ def planted_findings(docs: DataFrame, text_col: str = "text", count: int = 6000,
     rows = []
     for k in range(count):
         words = texts[k % len(texts)]
-        at, (before, word, after, label) = rng.randint(0, len(words)), _made_up(rng)
+        at, (before, word, after, label) = rng.randint(0, len(words)), _made_up(rng, words)
         left = " ".join(words[:at]) + " " + before
         rows.append((left + word + after + " " + " ".join(words[at:]), len(left), len(left) + len(word), label))
     return docs.sparkSession.createDataFrame(pd.DataFrame(rows, columns=["text", "start", "end", "label"]))
@@ -144,14 +192,15 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: frozenset[st
     """One row per credential found in the whole texts.
 
     Returns ``id_col``, ``start``, ``end`` (character positions), ``secret`` and
-    ``score``.  Null and empty texts have none; repeated rows repeat their findings.
+    ``score``.  Null and empty texts have none; repeated rows repeat their findings, and a
+    finding may lie in a longer one.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks_of_rows(batches):
-            found = [(k, m.start(), m.end(), m[0], *features(t, m.start(), m.end(), dictionary))
-                     for k, t in enumerate(texts) for m in CANDIDATE.finditer(t)]
+            found = [(k, start, end, t[start:end], *features(t, start, end, dictionary))
+                     for k, t in enumerate(texts) for start, end in candidates(t)]
             if found:
                 at, start, end, word, *values = zip(*found)
                 yield pa.record_batch({"id": rows.column(0).take(pa.array(at)), "start": pa.array(start, pa.int64()),
@@ -166,7 +215,10 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: frozenset[st
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    mask: str = "[secret]") -> DataFrame:
-    """Replace each document's credentials by ``mask``; all rows and columns stay."""
+    """Replace each document's credentials by ``mask``; all rows and columns stay.
+
+    A credential goes wherever the document has it, a short one only as a whole word.
+    """
     found = secrets.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.collect_set("secret").alias("_secrets"))
 
     @F.pandas_udf("string")
@@ -174,8 +226,12 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id",
         out = []
         for text, words in zip(texts, found):
             if text is not None and words is not None:
-                for word in sorted(words, key=len, reverse=True):
-                    text = text.replace(word, mask)
+                words = sorted(words, key=len, reverse=True)
+                for word in words:
+                    if len(word) >= _LONG:
+                        text = text.replace(word, mask)
+                if short := "|".join(re.escape(word) for word in words if len(word) < _LONG):
+                    text = re.sub(rf"{re.escape(mask)}|(?<!\w)(?:{short})(?!\w)", lambda _: mask, text)
             out.append(text)
         return pd.Series(out, dtype=object)
 
