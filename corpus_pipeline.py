@@ -20,8 +20,13 @@ from medlake.llm.window_dedup import remove_repeated_windows
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language (null, empty or without a letter) and label those without one."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents that are in no language (null, empty or without a letter) and label those without one.
+
+    Without any labelled document no language can be learned; texts with a letter then stay as undetermined.
+    """
+    model = fit_languages(docs)
+    in_language = F.col("lang_pred") != UNDETERMINED if model.languages else F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")
+    found = predict_languages(docs, model).where(in_language)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
