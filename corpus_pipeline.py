@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from medlake.llm.language_filters import UNDETERMINED, fit_languages, predict_languages
 from medlake.llm.packing import pack_texts
 from medlake.llm.queries import WORD_END_VOCABULARY, tokenizer_file
+from medlake.llm.repeated_runs import keyed_texts
 from medlake.llm.secret_forest import dictionary_words, find_secrets, fit_forest, planted_findings, redact_secrets
 from medlake.llm.simhash import near_duplicate_classes
 from medlake.llm.text_batches import stored
@@ -31,10 +32,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; repeated rows count once."""
-    copies = near_duplicate_classes(docs, shingle_words=4, max_bits=4).where("doc_id <> component_id").select("doc_id")
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("_key", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_key"]).select(docs.columns))
+    """Keep the document with the smallest id of each near-duplicate group; repeated rows count once.
+
+    A document without an id counts as the last one; texts of equal ids are told apart.
+    """
+    keyed = keyed_texts(docs, "doc_id", "text")[0].withColumn("_row", F.struct("_id", "_key"))
+    copies = near_duplicate_classes(keyed, "_row", shingle_words=4, max_bits=4).where("_row <> component_id").select("_row")
+    return keyed.join(copies, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

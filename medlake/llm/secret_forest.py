@@ -191,8 +191,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: frozenset[st
                  text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """One row per credential found in the whole texts.
 
-    Returns ``id_col``, ``start``, ``end`` (character positions), ``secret`` and
-    ``score``.  Null and empty texts have none; repeated rows repeat their findings, and a
+    Returns ``id_col``, ``text_key`` (a hash of the text), ``start``, ``end`` (character
+    positions), ``secret`` and ``score``.  Null and empty texts have none; repeated rows repeat their findings, and a
     finding may lie in a longer one.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -203,23 +203,27 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: frozenset[st
                      for k, t in enumerate(texts) for start, end in candidates(t)]
             if found:
                 at, start, end, word, *values = zip(*found)
-                yield pa.record_batch({"id": rows.column(0).take(pa.array(at)), "start": pa.array(start, pa.int64()),
+                yield pa.record_batch({"id": rows.column(0).take(pa.array(at)),
+                                       "text_key": rows.column(2).take(pa.array(at)), "start": pa.array(start, pa.int64()),
                                        "end": pa.array(end, pa.int64()), "secret": pa.array(word),
                                        **dict(zip(FEATURES, map(pa.array, values)))})
 
-    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .mapInArrow(task, f"id {kind}, start long, end long, secret string, {_COLUMNS}"))
+    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+             .mapInArrow(task, f"id {kind}, text_key long, start long, end long, secret string, {_COLUMNS}"))
     scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return scored.where(F.col("score") >= threshold).select(F.col("id").alias(id_col), "start", "end", "secret", "score")
+    return scored.where(F.col("score") >= threshold).select(F.col("id").alias(id_col), "text_key", "start", "end", "secret", "score")
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    mask: str = "[secret]") -> DataFrame:
     """Replace each document's credentials by ``mask``; all rows and columns stay.
 
-    A credential goes wherever the document has it, a short one only as a whole word.
+    ``secrets`` are what ``find_secrets`` found in ``docs``; texts without an id or of
+    equal ids are told apart.  A credential goes wherever the document has it, a short one only as a whole word.
     """
-    found = secrets.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.collect_set("secret").alias("_secrets"))
+    found = (secrets.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"))
+             .agg(F.collect_set("secret").alias("_secrets")))
+    same_text = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -235,4 +239,4 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id",
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return docs.join(found, id_col, "left").withColumn(text_col, redact(text_col, "_secrets")).select(*docs.columns)
+    return docs.join(found, same_text, "left").withColumn(text_col, redact(text_col, "_secrets")).select(*docs.columns)

@@ -11,3 +11,19 @@ def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
     rows = [(1, "some plain words", None, 16), (2, "中文", None, 2), (3, None, None, None), (4, "", None, 0), (5, "12 34!", None, 6)]
     got = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     assert {(r["doc_id"], r["text"], r["lang"]) for r in got} == {(1, rows[0][1], "und"), (2, rows[1][1], "und")}
+
+
+def test_near_copies_without_an_id_are_dropped(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (None, a.upper()), (None, b), (None, b.upper()), (None, b), (None, c), (7, d), (7, a.title())]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], COLUMNS)
+    got = sorted((r["doc_id"] or 0, r["text"].lower()) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert got == [(0, b), (0, c), (1, a), (7, d)]
+
+
+def test_credentials_are_masked_without_an_id(spark):
+    # The credential is made up for the test.
+    rows = [(None, 'the token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" of'), (None, "only words here"), (3, "more words")]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], COLUMNS)
+    got = {r["text"] for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    assert got == {'the token = "[secret]" of', "only words here", "more words"}
