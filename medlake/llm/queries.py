@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,14 @@ from medlake.llm.cover_trees import search_cover_trees
 from medlake.llm.kmeans_tree import search_kmeans_tree
 from medlake.llm.language_filters import fit_languages, predict_languages
 from medlake.llm.packing import pack_texts
+from medlake.llm.periodic_runs import collapse_runs
 from medlake.llm.secret_forest import dictionary_words, find_secrets, fit_forest, planted_findings
 from medlake.llm.simhash import near_duplicate_classes
 from medlake.llm.suffix_dedup import remove_repeated_bytes
 from medlake.llm.token_records import read_token_records, write_token_records
+from medlake.llm.vector_codes import compress_vectors
 from medlake.llm.window_dedup import remove_repeated_windows
+from medlake.llm.winnowing import find_benchmark_passages
 from medlake.session import new_work_dir
 
 WORD_END_VOCABULARY = "word_bpe_49k.json"
@@ -101,3 +105,35 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 highest integer inner products of every hundredth embedding, exactly."""
     return search_cover_trees(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words inside passages of ten words that a benchmark item has, and those items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in eight bytes, its coding error and that of all embeddings with its label."""
+    coded, books = compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    entries = ",".join(str(x) for book in books for x in book.ravel())
+    coded = coded.select("vec_id", "label", "codes", "error")
+    errors = coded.groupBy("label").agg(F.try_sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def without_periodic_text(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeating words, the most repeated one, and digests of the runs and of the text left."""
+    runs = collapse_runs(docs.select("doc_id", "text"))
+    most = F.array_sort("runs", lambda a, b: F.coalesce(*(F.when(x != y, F.when(x < y, -1).otherwise(1)) for x, y in (
+        (b["length"] * a["period"], a["length"] * b["period"]), (a["start"], b["start"]), (a["period"], b["period"]))), F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (runs.withColumn("most", F.get(most, F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed_text", 256).alias("collapsed_sha256")))
