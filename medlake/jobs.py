@@ -21,6 +21,7 @@ from medlake.plans import (emergency, hours, laboratory, noshow, noshow_model, o
                            procedures, productivity, quality, scoring, staging, surgery, warehouse)
 from medlake.plans.emergency_returns import emergency_returns as find_returns
 from medlake.session import new_work_dir, shared_dir
+from medlake.sources.periods import month_of
 from medlake.sources.tables import Tables, stream_table
 from medlake.streaming import attention_days
 
@@ -584,16 +585,16 @@ def stage_visits(spark: SparkSession, folder: str, start: str | None = None,
                  end: str | None = None) -> DataFrame:
     """Physician visits staged month by month with appointment, shift, patient and age details.
 
-    All visits, or with ``start`` and ``end`` those of the calendar months they touch.
+    All visits, or those of the calendar months from ``start``'s to ``end``'s; a missing
+    bound is open.
     """
     t = Tables(spark, folder)
     fact = staging.stage_visits(t.visits, t.appointments, t.shifts, t.persons)
     target, log = _wh(spark, "staged_visits")
-    if start is not None and end is not None:
-        from medlake.sources.sinks import backfill
-        from medlake.sources.tables import period_filter, read_partitioned
-        months = backfill(fact, target, "fecha_atencion", start, end)
-        return read_partitioned(spark, target, fact.schema).where(period_filter(months))
+    if start is not None:
+        fact = fact.where(F.col("periodo") >= month_of(start))
+    if end is not None:
+        fact = fact.where(F.col("periodo") <= month_of(end))
     return warehouse.load_periods(spark, fact, target, "staged_visits", log, RUN_TS)
 
 

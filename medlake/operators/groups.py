@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlake.operators.joins import checked_broadcast, null_safe_join
+from medlake.operators.joins import null_safe_join
 
 
 def order_struct(order: Sequence[str | Column], descending: bool = False) -> Column:
@@ -122,7 +122,7 @@ def smallest_per_group(df: DataFrame, group: str, key: str, k: DataFrame,
                           (F.col("__k") - F.col("__before")).alias("__r")))
     totals = hist.groupBy(group).agg(F.sum("__n").alias("__total"), F.first("__k").alias("__k"))
     edges = totals.join(bounds, group, "left")
-    marked = tagged.join(checked_broadcast(edges), group, "left")
+    marked = tagged.join(edges, group, "left")
     in_bucket = F.col("__b") == F.col("__bb")
     ranked_part = marked.where(in_bucket)
     rw = Window.partitionBy(group).orderBy(F.col(key), *[F.col(c).asc_nulls_first() for c in tiebreak])

@@ -1,9 +1,10 @@
 """Joins.
 
-Every table-to-table join is an equi-join.  Dimensions and crosswalks are
-broadcast only after their size has been checked (:func:`has_at_most`); a
-larger one falls back to a shuffle join, which AQE may still turn into a
-broadcast at run time and splits when a key is skewed.
+Every table-to-table join is an equi-join without a broadcast hint, so Spark
+chooses by size in bytes: a dimension below ``spark.sql.autoBroadcastJoinThreshold``
+goes to every executor, judged by its files before the job and by its measured size
+while it runs.  A larger one is shuffled; a filtered one then prunes the fact through a
+Bloom filter first, and skewed keys are split.
 """
 
 from __future__ import annotations
@@ -13,28 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column,
-                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when it is proven small."""
-    return fact.join(checked_broadcast(dim, max_rows), on, how)
+def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join a fact to a dimension, keeping unmatched fact rows."""
+    return fact.join(dim, on, how)
 
 
 def pair_keys(left: DataFrame, right: DataFrame,
@@ -48,8 +30,7 @@ def pair_keys(left: DataFrame, right: DataFrame,
 
 
 def apply_crosswalk(fact: DataFrame, crosswalk: DataFrame,
-                    pairs: Sequence[tuple[str, str]], columns: Sequence[str],
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    pairs: Sequence[tuple[str, str]], columns: Sequence[str]) -> DataFrame:
     """Map local codes to standard codes.
 
     Left join on exact text (no trimming or case change); unmapped rows are
@@ -58,7 +39,6 @@ def apply_crosswalk(fact: DataFrame, crosswalk: DataFrame,
     right_cols = [rc for _, rc in pairs]
     xw = crosswalk.select(*[F.col(rc).cast("string").alias(f"__xw_{rc}") for rc in right_cols],
                           *[F.col(c) for c in columns])
-    xw = checked_broadcast(xw, max_rows)
     test = None
     for lc, rc in pairs:
         t = fact[lc].cast("string") == xw[f"__xw_{rc}"]
@@ -117,30 +97,20 @@ def anti_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple[str, str]])
     return df.join(o, test, "left_anti")
 
 
-class AmbiguousLookup(ValueError):
-    """A single-value lookup matched several different rows."""
-
-
 def lookup_scalar(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]],
                   value: str, alias: str | None = None) -> DataFrame:
     """Add one value looked up in ``dim``: NULL on no match, an error on several.
 
-    Exactly repeated dimension rows count as one.  Before joining, the keys
-    that several different rows share are tested against the keys actually
-    looked up; the first such key found is named in the error.
+    Exactly repeated dimension rows count as one.  The test is part of the plan: a row
+    that meets a key with several different rows fails the query and names the key;
+    such keys do no harm while nothing looks them up.
     """
-    distinct_dim = dim.distinct()
-    dim_keys = [rc for _, rc in pairs]
-    ambiguous = distinct_dim.groupBy(*dim_keys).count().where(F.col("count") > 1)
-    used = semi_join(ambiguous, df, [(rc, lc) for lc, rc in pairs])
-    hit = used.select(*dim_keys).limit(1).collect()
-    if hit:
-        key = ", ".join(f"{k}={hit[0][k]!r}" for k in dim_keys)
-        raise AmbiguousLookup(f"lookup of {value} is ambiguous for {key}")
-    r = distinct_dim.select(*[F.col(rc).alias(f"__l_{rc}") for rc in dim_keys],
-                            F.col(value).alias(alias or value))
-    test = None
-    for lc, rc in pairs:
-        t = df[lc] == r[f"__l_{rc}"]
-        test = t if test is None else test & t
-    return df.join(r, test, "left").drop(*[f"__l_{rc}" for rc in dim_keys])
+    keys, name = [rc for _, rc in pairs], alias or value
+    shown = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL"))) for k in keys])
+    kind = dim.schema[value].dataType
+    found = dim.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.first(value).alias("__value")).select(
+        *[F.col(k).alias(f"__l_{k}") for k in keys], "__n", "__value",
+        F.concat(F.lit(f"lookup of {value} is ambiguous for "), shown).alias("__problem"))
+    test = pair_keys(df, found, [(lc, f"__l_{rc}") for lc, rc in pairs])
+    single = F.when(F.col("__n") > 1, F.raise_error("__problem").cast(kind)).otherwise(F.col("__value"))
+    return df.join(found, test, "left").select(*[df[c] for c in df.columns], single.alias(name))

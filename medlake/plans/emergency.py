@@ -18,7 +18,7 @@ from medlake.functions.dates import (elapsed_seconds, hours_minutes_text, parse_
                                      parse_dmy_hms)
 from medlake.functions.text import pad_code
 from medlake.operators.groups import best_per_key
-from medlake.operators.joins import anti_join, checked_broadcast, semi_join
+from medlake.operators.joins import anti_join, semi_join
 
 ADM_KEYS = ["admemeoricenasicod", "admemecenasicod", "admemeactmednum"]
 ATT_KEYS = ["ateemeoricenasicod", "ateemecenasicod", "ateemeactmednum"]
@@ -131,9 +131,9 @@ def last_primary_diagnosis(admissions: DataFrame, attentions: DataFrame,
 
 def _observation_admissions(admissions: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Emergency-area admissions mapped to the observation room (duplicates multiply)."""
-    xw = checked_broadcast(crosswalk.where(F.col("cod_estandar") == C.UNIT_OBSERVATION).select(
+    xw = crosswalk.where(F.col("cod_estandar") == C.UNIT_OBSERVATION).select(
         F.col("cod_centro").alias("__x_cen"), F.col("cod_topico").alias("__x_top"),
-        F.col("cod_emergencia").alias("__x_eme"), "cod_estandar"))
+        F.col("cod_emergencia").alias("__x_eme"), "cod_estandar")
     adm = admissions.where(F.col("admemearehoscod") == C.AREA_EMERGENCY)
     test = ((adm["admemecenasicod"] == xw["__x_cen"]) & (adm["admemetopemecod"] == xw["__x_top"]) &
             (adm["admemeemecod"] == xw["__x_eme"]))
@@ -259,9 +259,9 @@ def emergency_attentions(attentions: DataFrame, admissions: DataFrame, movements
     for a, b in zip(att_keys, adm_keys):
         test = test & (j[a] == mv[f"__v_{b}"])
     j = j.join(mv, test, "left").drop(*[f"__v_{c}" for c in ADM_KEYS + ["periodo", "admemdsecnum"]])
-    xw = checked_broadcast(crosswalk.select(
+    xw = crosswalk.select(
         F.col("cod_centro").alias("__x_cen"), F.col("cod_topico").alias("__x_top"),
-        F.col("cod_emergencia").alias("__x_eme"), "cod_estandar"))
+        F.col("cod_emergencia").alias("__x_eme"), "cod_estandar")
     test = ((j["ateemecenasicod"] == xw["__x_cen"]) & (j["cod_topico"] == xw["__x_top"]) &
             (j["admemeemecod"] == xw["__x_eme"]))
     j = j.join(xw, test, "left").drop("__x_cen", "__x_top", "__x_eme")

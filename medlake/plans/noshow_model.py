@@ -6,9 +6,11 @@ with exactly the categories learned at training time.  One-hot slots hold
 the training values of each category sorted as text; a value never seen in
 training sets no slot.  Numeric inputs follow the slots unchanged.
 
-Training reads its rows in a fixed layout (hash-partitioned on every column
-and sorted within partitions), so the same input and seed give the same
-model however the upstream stages happened to order their output.
+Training reads its rows from a layout that depends on nothing but their content,
+so the same input and seed give the same model however the upstream stages happened
+to order their output.  Equal rows are numbered and spread over the partitions.  The
+layout is computed once and kept in the checkpoint folder; encoding and classifier
+both read it there, and one indexer learns all categories in a single pass.
 """
 
 from __future__ import annotations
@@ -20,15 +22,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from medlake.operators.groups import number_copies
 from medlake.plans.noshow import CATEGORICAL, LABEL, NUMERIC
+from medlake.session import shared_dir
 
 FEATURES = "features"
 
 
 def encoding_stages() -> list:
-    """String indexers and one-hot encoder for the categories, then the assembler."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"__idx_{c}", stringOrderType="alphabetAsc",
-                              handleInvalid="keep") for c in CATEGORICAL]
+    """String indexer and one-hot encoder for the categories, then the assembler."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"__idx_{c}" for c in CATEGORICAL],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")
     # The indexer puts unseen values on one extra last index; dropping the last
     # slot turns them into all zeros and leaves one slot per training value.
     encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in CATEGORICAL],
@@ -36,15 +40,17 @@ def encoding_stages() -> list:
                             dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=[f"__oh_{c}" for c in CATEGORICAL] + NUMERIC,
                                 outputCol=FEATURES)
-    return indexers + [encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def _stable_layout(df: DataFrame) -> DataFrame:
-    """The rows in a layout that depends only on their content."""
+    """The rows in a stored layout that depends only on their content."""
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in df.columns]
-    return df.repartition(parts, *cols).sortWithinPartitions(*cols)
+    numbered = number_copies(df, occurrence="__copy")
+    return (numbered.repartition(parts, *numbered.columns).sortWithinPartitions(*numbered.columns)
+            .select(*df.columns).checkpoint())
 
 
 def _numeric_label(df: DataFrame) -> DataFrame:
@@ -106,8 +112,8 @@ def load_model(path: str) -> PipelineModel:
 
 def slot_names(model: PipelineModel) -> list[str]:
     """Names of the feature slots: ``column=value`` for one-hot slots, else the column."""
-    labels = {m.getInputCol(): list(m.labels) for m in model.stages
-              if hasattr(m, "labels") and hasattr(m, "getInputCol")}
+    indexer = next(m for m in model.stages if hasattr(m, "labelsArray"))
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
     names = [f"{c}={v}" for c in CATEGORICAL for v in labels[c]]
     return names + list(NUMERIC)
 

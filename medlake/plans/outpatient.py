@@ -26,6 +26,7 @@ from medlake import codes as C
 from medlake.functions.codes import is_noshow_code
 from medlake.operators.groups import group_size_and_first
 from medlake.operators.joins import apply_crosswalk
+from medlake.session import stored
 
 VISIT_COLUMNS = [
     "anio", "periodo", "cod_oricentro", "cod_centro", "acto_med", "cod_servicio",
@@ -130,7 +131,8 @@ def classify_visits(visits: DataFrame, diagnoses: DataFrame, crosswalk: DataFram
 
     Primary lines of the same month join on facility, encounter and month;
     the Z-only test uses the same keys, so both sides are shuffled once on
-    them.  Group size and first row come from one aggregate joined back
+    them.  The joined rows are written once; group size and first row come from
+    one aggregate over them joined back
     (see :func:`medlake.operators.groups.group_size_and_first`).
     """
     v = visits.select(*VISIT_COLUMNS).withColumn("__vid", F.monotonically_increasing_id())
@@ -147,7 +149,7 @@ def classify_visits(visits: DataFrame, diagnoses: DataFrame, crosswalk: DataFram
     with_diag = _join_primary(v, lines, True)
     with_codes = apply_crosswalk(with_diag, _tagged_crosswalk(crosswalk), ACTIVITY_KEYS,
                                  STANDARD_CODES + ["__cid"])
-    ranked = group_size_and_first(with_codes, GROUP_KEYS, GROUP_ORDER + TIE_BREAK,
+    ranked = group_size_and_first(stored(with_codes, "visits_with_codes"), GROUP_KEYS, GROUP_ORDER + TIE_BREAK,
                                   size_col="total_en_particion")
     z = is_noshow_code("cod_diag")
     size_one = F.col("total_en_particion") == 1
@@ -175,7 +177,7 @@ def classify_visits_v1(visits: DataFrame, diagnoses: DataFrame, crosswalk: DataF
     with_diag = _join_primary(v, _primary_lines(diagnoses, False, True), False)
     with_codes = apply_crosswalk(with_diag, _tagged_crosswalk(crosswalk), ACTIVITY_KEYS,
                                  STANDARD_CODES + ["__cid"])
-    ranked = group_size_and_first(with_codes, GROUP_KEYS, GROUP_ORDER + TIE_BREAK,
+    ranked = group_size_and_first(stored(with_codes, "visits_with_codes"), GROUP_KEYS, GROUP_ORDER + TIE_BREAK,
                                   descending=True, size_col="total_en_particion")
     z = F.coalesce(is_noshow_code("cod_diag"), F.lit(False))
     size_one = F.col("total_en_particion") == 1

@@ -134,27 +134,19 @@ def stage_emergency_encounters(diagnoses: DataFrame, attentions: DataFrame,
 PROFESSIONAL = ["tipdocidenpercod", "perasisdocidennum"]
 
 
-def widen_registrations(staff: DataFrame, fields=("grupocupcod", "perasisprocolcod")) -> DataFrame:
-    """One row per professional with registrations as numbered columns ``<field>_<n>``.
+def widen_registrations(staff: DataFrame, fields=("grupocupcod", "perasisprocolcod"), width: int = 3) -> DataFrame:
+    """One row per professional with the first ``width`` registrations as columns ``<field>_<n>``.
 
-    Registrations are the professional's distinct (group, licence) pairs,
-    numbered in field order; there are as many numbered columns as the
-    largest count of any professional.
+    Registrations are the professional's distinct (group, licence) pairs in field
+    order, NULLs last.  The columns depend on ``width`` alone, never on the data:
+    ``registros`` counts all registrations and ``otros`` lists those beyond the columns.
     """
-    from pyspark.sql import Window
-    regs = staff.select(*PROFESSIONAL, *fields).distinct()
-    w = Window.partitionBy(*PROFESSIONAL).orderBy(*[F.col(f).asc_nulls_last() for f in fields])
-    numbered = regs.withColumn("__n", F.row_number().over(w))
-    widest = numbered.agg(F.max("__n")).first()[0] or 0
-    wide = (numbered.groupBy(*PROFESSIONAL)
-                    .pivot("__n", list(range(1, widest + 1)))
-                    .agg(*[F.first(f).alias(f) for f in fields]))
-    renamed = []
-    for n in range(1, widest + 1):
-        for f in fields:
-            src = f"{n}_{f}" if len(fields) > 1 else str(n)
-            renamed.append(F.col(src).alias(f"{f}_{n}"))
-    return wide.select(*PROFESSIONAL, *renamed)
+    ordered = F.struct(*[part for f in fields for part in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
+    people = staff.groupBy(*PROFESSIONAL).agg(F.sort_array(F.collect_set(ordered)).alias("all"))
+    numbered = [F.get("all", F.lit(n))[f].alias(f"{f}_{n + 1}") for n in range(width) for f in fields]
+    others = F.transform(F.slice("all", width + 1, F.greatest(F.size("all") - width, F.lit(0))),
+                         lambda r: F.struct(*[r[f].alias(f) for f in fields]))
+    return people.select(*PROFESSIONAL, F.size("all").alias("registros"), *numbered, others.alias("otros"))
 
 
 def registry_lookup(shifts: DataFrame, staff: DataFrame) -> DataFrame:

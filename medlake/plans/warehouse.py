@@ -1,27 +1,38 @@
 """Monthly warehouse loads: compute a fact, replace its months, log the load.
 
 A load is one Spark plan over all the months it covers: the fact is
-computed, written with dynamic partition overwrite (only months with rows
-are replaced), a load-log row is appended per month, and the written
+computed and written once with dynamic partition overwrite (only months with
+rows are replaced), a load-log row is appended per month, and the written
 months are read back.  Reading back cuts the lineage, so consumers of the
 result never recompute the joins.
+
+A refresh loads several facts into a warehouse that already exists, as the
+monthly run does: ``<root>/<fact>`` holds each fact and ``<root>/load_log`` the log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.session import new_work_dir
-from medlake.sources.load_log import log_load
-from medlake.sources.periods import closed_months_before
+from medlake.sources.load_log import log_load, read_log
+from medlake.sources.periods import closed_months_before, month_of
 from medlake.sources.sinks import overwrite_periods
 from medlake.sources.tables import period_filter, read_partitioned
 
 
+def write_fact(spark: SparkSession, fact: DataFrame, target: str, table_name: str, log_path: str | None,
+               run_ts: dt.datetime, periods: Iterable[str] | None = None) -> list[str]:
+    """Write ``fact`` into ``target`` by month and log it; return the months replaced."""
+    loaded = overwrite_periods(fact, target, periods=periods)
+    if log_path and loaded:
+        log_load(spark, log_path, table_name, target, fact.schema, loaded, run_ts)
+    return loaded
+
+
 def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name: str,
                  log_path: str | None, run_ts: dt.datetime,
                  periods: Iterable[str] | None = None,
@@ -34,22 +45,9 @@ def load_periods(spark: SparkSession, fact: DataFrame, target: str, table_name:
     replaced.
     """
     declared = list(periods) if periods is not None else None
-    schema = fact.schema
-    # The fact is computed once, into the shared folder; months are listed and
-    # written from there.
-    staged = new_work_dir(spark, "staged_fact")
-    fact.write.parquet(staged)
-    rows = spark.read.schema(schema).parquet(staged)
-    if declared is not None:
-        rows = rows.where(period_filter(declared))
-    loaded = sorted(r["periodo"] for r in rows.select("periodo").distinct().collect()
-                    if r["periodo"] is not None)
+    loaded = write_fact(spark, fact, target, table_name, log_path, run_ts, declared)
     listed = loaded if declared is None else declared
-    overwrite_periods(rows, target, periods=declared)
-    months = spark.createDataFrame([(p,) for p in loaded], "periodo string")
-    if log_path:
-        log_load(spark, log_path, table_name, target, schema, months, run_ts)
-    written = read_partitioned(spark, target, schema)
+    written = read_partitioned(spark, target, fact.schema)
     if listed:
         written = written.where(period_filter(listed))
     else:
@@ -72,3 +70,38 @@ def restate_recent(spark: SparkSession, build: Callable[[Column], DataFrame], ta
     fact = build(recent).where(recent)
     return load_periods(spark, fact, target, table_name, log_path,
                         run_ts or dt.datetime.now().replace(microsecond=0), periods=months)
+
+
+def refresh_warehouse(spark: SparkSession, root: str, facts: Mapping[str, Callable[[], DataFrame]], as_of,
+                      n: int | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the closed months of several facts into the warehouse at ``root``.
+
+    ``facts`` builds each fact by the name of its table.  All months before that of
+    ``as_of`` are loaded, or the last ``n`` of them; other months stay as they are, and
+    so does a month without new rows.  A fact that fails keeps its old months and does
+    not stop the others.  Returns one row per fact: ``fact``, ``status`` (``ok`` or
+    ``failed``), ``months`` (those replaced), ``run_ts`` and ``error``.
+    """
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+    months = None if n is None else closed_months_before(as_of, n)
+    closed = F.col("periodo") < month_of(as_of)
+    report = []
+    for name, build in facts.items():
+        try:
+            loaded = write_fact(spark, build().where(closed), f"{root}/{name}", name, f"{root}/load_log", run_ts, months)
+            report.append((name, "ok", loaded, run_ts, None))
+        except Exception as error:  # the report tells; the next fact is loaded all the same
+            report.append((name, "failed", [], run_ts, str(error)))
+    return spark.createDataFrame(report, "fact string, status string, months array<string>, run_ts timestamp_ntz, error string")
+
+
+def warehouse_months(spark: SparkSession, root: str, facts: Iterable[str]) -> DataFrame:
+    """What the warehouse holds: rows of each fact and month, and when a run last wrote them."""
+    held = None
+    for name in facts:
+        rows = (spark.read.schema("anio string, periodo string").parquet(f"{root}/{name}")
+                .groupBy("periodo").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("fact"), "*"))
+        held = rows if held is None else held.unionByName(rows)
+    last = (read_log(spark, f"{root}/load_log").groupBy(F.col("table_name").alias("fact"), "periodo")
+            .agg(F.max("run_ts").alias("run_ts")))
+    return held.join(last, ["fact", "periodo"], "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes.  AQE re-plans joins at run time and splits
 #: skewed partitions; the UI is a server and stays off.
@@ -58,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/medlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under :func:`shared_dir` and return the written rows.
+
+    For rows that several steps read: the plan before them runs once, and a lost
+    executor rereads the files instead of repeating it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

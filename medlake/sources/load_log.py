@@ -24,10 +24,10 @@ LOG_SCHEMA = StructType([
 
 
 def log_load(spark: SparkSession, log_path: str, table_name: str, target_path: str,
-             target_schema: StructType, periods: DataFrame, run_ts: dt.datetime) -> None:
-    """Append one log row per period of ``periods`` (a one-column ``periodo`` frame)."""
+             target_schema: StructType, periods: list[str], run_ts: dt.datetime) -> None:
+    """Append one log row per month of ``periods``."""
     written = (read_partitioned(spark, target_path, target_schema)
-               .join(F.broadcast(periods.select("periodo").distinct()), "periodo", "left_semi")
+               .where(F.col("periodo").isin(periods))
                .groupBy("periodo").count())
     entries = written.select(
         F.lit(table_name).alias("table_name"),

@@ -8,20 +8,21 @@ the new files in a hidden folder and moves each partition into place when
 the job commits, so readers see either the old or the new month.
 
 Nothing here collects rows to the driver.  The only driver-side values are
-parameters (period lists) and, when a month must be cleared on purpose, the
-per-period row counts of the extract, which are bounded by the number of
-declared periods.
+parameters (period lists) and the names of a table's files, which tell the
+months that a write replaced without reading or computing its rows again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from medlake.session import new_work_dir
+from medlake.session import new_work_dir, stored
 from medlake.sources.periods import month_bounds, months_between, months_touched, as_date
 from medlake.sources.tables import PERIOD_COLUMNS, period_filter, read_partitioned
 
@@ -29,8 +30,10 @@ from medlake.sources.tables import PERIOD_COLUMNS, period_filter, read_partition
 def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None = None,
                       clear_empty: bool = False,
                       partition_by: tuple[str, ...] = PERIOD_COLUMNS,
-                      sort_within: Iterable[str] = ()) -> None:
-    """Replace the month partitions of ``path`` that ``df`` has rows for.
+                      sort_within: Iterable[str] = ()) -> list[str]:
+    """Replace the month partitions of ``path`` that ``df`` has rows for; return those months.
+
+    The rows are computed and written once.
 
     ``periods`` declares the months of the run: rows of other months are not
     written.  A declared month without rows keeps its old data unless
@@ -41,6 +44,7 @@ def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None =
     declared = sorted(set(periods)) if periods is not None else None
     if declared is not None:
         df = df.where(period_filter(declared))
+    before = _files(df.sparkSession, path)
     out = spread_by_partition(df, partition_by)
     sort_cols = list(sort_within)
     if sort_cols:
@@ -49,12 +53,23 @@ def overwrite_periods(df: DataFrame, path: str, periods: Iterable[str] | None =
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path))
+    written = {m[1] for name in _files(df.sparkSession, path) - before if (m := _PERIOD_FOLDER.search(name))}
     if clear_empty and declared:
-        present = {r["periodo"] for r in
-                   df.select("periodo").where(F.col("periodo").isin(declared)).distinct().collect()}
-        empty = [p for p in declared if p not in present]
-        if empty:
-            _clear_periods(df, path, empty)
+        _clear_periods(df, path, [p for p in declared if p not in written])
+    return sorted(written)
+
+
+_PERIOD_FOLDER = re.compile(r"/periodo=(\d+)/")
+
+
+def _files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files of a period-partitioned table, none if it does not exist yet."""
+    try:
+        return set(spark.read.schema("anio string, periodo string").parquet(path).inputFiles())
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
 
 
 def spread_by_partition(df: DataFrame, partition_by: Iterable[str] = PERIOD_COLUMNS) -> DataFrame:
@@ -126,7 +141,7 @@ def backfill(df: DataFrame, path: str, date_col: str,
 
     The range is widened to whole months, filtered once on the bare date
     column (so the filter reaches the scan) and written in one job.
-    Returns the months rebuilt.
+    A month without rows keeps its old ones.  Returns the months of the range.
     """
     months = months_touched(start, end)
     first, _ = month_bounds(months[0])
@@ -209,6 +224,31 @@ def copy_in_ranges(df: DataFrame, path: str, split_column: str, pieces: int) ->
        .drop("__tie").write.mode("overwrite").parquet(path))
 
 
+def reload_dimension(df: DataFrame, target: str, keep_definition: bool = True) -> None:
+    """Replace all rows of a catalogue table.
+
+    An existing table keeps its definition: new rows are matched by column name,
+    whatever their order, and cast to its types.  A column that the new rows lack
+    becomes NULL; one that the table lacks, or a value that does not fit its type, is
+    an error that leaves the table as it was.  ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    try:
+        old = spark.read.parquet(target).schema if keep_definition else None
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        old = None
+    if old is not None:
+        given = {c.lower(): c for c in df.columns}
+        if unknown := sorted(set(given) - {f.name.lower() for f in old}):
+            raise ValueError(f"{target} has no column {', '.join(unknown)}")
+        df = df.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in old])
+    # computed in full before the old rows go
+    stored(df, "catalogue").write.mode("overwrite").parquet(target)
+
+
 def refresh_catalogues(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]],
                        targets: Mapping[str, str], as_text: bool = False,
                        keep_definition: bool = False) -> DataFrame:
@@ -229,17 +269,7 @@ def refresh_catalogues(spark: SparkSession, sources: Mapping[str, Callable[[], D
             df = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
             if as_text:
                 df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-            if keep_definition:
-                try:
-                    old = spark.read.parquet(target).schema
-                except Exception:
-                    old = None
-                if old is not None:
-                    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in old])
-            stage = f"{new_work_dir(spark, 'catalogue')}/{name}"
-            df.write.mode("overwrite").parquet(stage)
-            staged = spark.read.parquet(stage)
-            staged.write.mode("overwrite").parquet(target)
+            reload_dimension(df, target, keep_definition)
             report.append((name, target, "ok", spark.read.parquet(target).count(), None))
         except Exception as exc:
             report.append((name, target, "failed", None, str(exc)))
