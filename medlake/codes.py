@@ -35,6 +35,10 @@ NO_CODE = "S/COD"
 #: Missing request date, as stored by the appointment system.
 SENTINEL_DATE = "0001-01-01"
 
+#: Activities of non-physician visits and of dental visits.
+NONMEDICAL_CARE = ("B1", "92", "93")
+ACTIVITY_DENTAL = "96"
+
 #: Non-physician effective-hours scope.
 NONMEDICAL_SERVICES = ("E21", "E11")
 NONMEDICAL_ACTIVITIES = ("B1", "91")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from medlake.plans import appointments as appts
 from medlake import codes as C
 from medlake.functions.dates import parse_dmy
-from medlake.plans import (emergency, hours, laboratory, noshow, noshow_model, outpatient, patients, privacy,
-                           procedures, productivity, quality, scoring, staging, surgery, warehouse)
+from medlake.plans import (emergency, emergency_indicators, hours, laboratory, morbidity, noshow, noshow_model, outpatient,
+                           patient_history, patients, persons, privacy, procedures, productivity, quality, scoring, staging, surgery, warehouse)
 from medlake.plans.emergency_returns import emergency_returns as find_returns
 from medlake.session import new_work_dir, shared_dir
 from medlake.sources.periods import month_of
@@ -111,6 +111,28 @@ def refresh_recent(spark: SparkSession, folder: str) -> DataFrame:
         include_current=False, run_ts=RUN_TS)
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, root: str, as_of: str, n: int | None = None,
+                      run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the closed months before ``as_of`` (the last ``n``, or all) into the warehouse at ``root``.
+
+    Returns one row per fact with its status, the months replaced and any error.
+    """
+    t = Tables(spark, folder)
+
+    def visits(wanted):
+        # rows of a visit group share their date, so whole days are all that a month needs
+        days = t.visits.where(wanted).select("fecha_atencion").distinct()
+        return outpatient.classify_visits(t.visits.join(days, "fecha_atencion", "left_semi"), t.diagnoses, t.crosswalk)
+
+    return warehouse.refresh_warehouse(spark, root, {
+        "classify_visits": visits,
+        "appointment_waits": lambda _: appts.appointment_waits(t.appointments, t.crosswalk),
+        "effective_hours": lambda _: hours.effective_hours(t.shifts, t.appointments, t.staff, t.crosswalk),
+        "emergency_attentions": lambda _: emergency.emergency_attentions(
+            t.attentions, t.admissions, t.movements, t.emergency_diagnoses, t.emergency_crosswalk),
+    }, as_of, n, run_ts)
+
+
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The load log of a visit-classification run over all months."""
     from medlake.sources.load_log import read_log
@@ -708,6 +730,42 @@ def consultation_yield(spark: SparkSession, folder: str) -> DataFrame:
     return productivity.consultation_yield(credited, countable_visits(spark, folder))
 
 
+def activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly consultations, waits, credited hours and emergencies per facility, network and in all."""
+    t = Tables(spark, folder)
+    return productivity.activity_report(
+        countable_visits(spark, folder), appts.appointment_waits(t.appointments, t.crosswalk),
+        hours.effective_hours(t.shifts, t.appointments, t.staff, t.crosswalk),
+        emergency.emergency_attentions(t.attentions, t.admissions, t.movements, t.emergency_diagnoses, t.emergency_crosswalk))
+
+
+def attendance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every appointment with the patient's attendance record before it was booked."""
+    return patient_history.attendance_history(Tables(spark, folder).appointments)
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of care over outpatient visits and emergency attentions."""
+    t = Tables(spark, folder)
+    return patient_history.care_episodes(t.visits, t.attentions)
+
+
+def emergency_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients present in emergency care per facility and day."""
+    return emergency_indicators.emergency_occupancy(Tables(spark, folder).admissions)
+
+
+def morbidity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading diagnosis categories of each year in outpatient, emergency and inpatient care."""
+    t = Tables(spark, folder)
+    return morbidity.morbidity_profile(t.diagnoses, t.attentions, t.emergency_diagnoses)
+
+
+def patient_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Person records brought together as patients."""
+    return persons.patient_index(Tables(spark, folder).persons)
+
+
 def daily_attention_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency attentions per day and care unit, counted from a stream of the attention table."""
     t, root = Tables(spark, folder), new_work_dir(spark, "attention_days")

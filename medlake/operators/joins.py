@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join a fact to a dimension, keeping unmatched fact rows."""
     return fact.join(dim, on, how)
@@ -112,5 +113,5 @@ def lookup_scalar(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]
         *[F.col(k).alias(f"__l_{k}") for k in keys], "__n", "__value",
         F.concat(F.lit(f"lookup of {value} is ambiguous for "), shown).alias("__problem"))
     test = pair_keys(df, found, [(lc, f"__l_{rc}") for lc, rc in pairs])
-    single = F.when(F.col("__n") > 1, F.raise_error("__problem").cast(kind)).otherwise(F.col("__value"))
+    single = F.when(F.col("__n") > 1, F.raise_error(F.col("__problem")).cast(kind)).otherwise(F.col("__value"))
     return df.join(found, test, "left").select(*[df[c] for c in df.columns], single.alias(name))

@@ -20,6 +20,7 @@ from medlake.operators.groups import best_per_key
 from medlake.operators.joins import apply_crosswalk, join_primary_detail, pair_keys
 from medlake.plans.appointments import ACTIVITY_KEYS, SHIFT_KEY
 from medlake.plans.chains import ENCOUNTER, join_patient, join_shift
+from medlake.plans.outpatient import diagnoses_of_active_visits
 
 #: Encounter attendance flag of an attended encounter.
 ENCOUNTER_ATTENDED = "1"
@@ -87,3 +88,12 @@ def dental_visits(staged: DataFrame, diagnoses: DataFrame, crosswalk: DataFrame)
          ("acto_med", "atenambnum"), ("periodo", "periodo")],
         F.col("atenambdiagord") == 1, [("diagcod", "diagcod")])
     return apply_crosswalk(with_diag, crosswalk, ACTIVITY_KEYS, STANDARD_COLUMNS)
+
+
+#: Names of the staged diagnosis columns, in the order of the diagnosis table.
+DIAGNOSIS_NAMES = ("atenodooricenasicod", "atenodocenasicod", "atenodonum", "diagcod", "atenododiagord", "tipodiagcod")
+
+
+def dental_diagnoses(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Diagnosis lines of active dental visits (see :func:`medlake.plans.outpatient.diagnoses_of_active_visits`)."""
+    return diagnoses_of_active_visits(diagnoses, visits, DIAGNOSIS_NAMES)

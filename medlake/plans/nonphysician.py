@@ -19,6 +19,7 @@ from medlake.functions.text import concat_fields
 from medlake.operators.joins import join_primary_detail
 from medlake.plans.appointments import SHIFT_KEY
 from medlake.plans.chains import join_appointment, join_patient, join_shift
+from medlake.plans.outpatient import diagnoses_of_active_visits
 
 VISIT_COLUMNS = [
     "cod_oricentro", "cod_centro", "periodo", "anio", "hora_aten", "cod_area", "cod_servicio",
@@ -77,3 +78,12 @@ def nonmedical_visits(staged: DataFrame, diagnoses: DataFrame) -> DataFrame:
          ("acto_med", "atenambnum"), ("periodo", "periodo")],
         F.col("atenambdiagord") == 1,
         [("diagcod", "diagcod")])
+
+
+#: Names of the staged diagnosis columns, in the order of the diagnosis table.
+DIAGNOSIS_NAMES = ("atenomoricenasicod", "atenomcenasicod", "atenomactmednum", "atenmddiagcod", "atenmddiagord", "atenmdtipodiagcod")
+
+
+def nonmedical_diagnoses(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Diagnosis lines of active non-physician visits (see :func:`medlake.plans.outpatient.diagnoses_of_active_visits`)."""
+    return diagnoses_of_active_visits(diagnoses, visits, DIAGNOSIS_NAMES)

@@ -19,13 +19,16 @@ nothing is removed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlake import codes as C
 from medlake.functions.codes import is_noshow_code
+from medlake.functions.dates import period_of
 from medlake.operators.groups import group_size_and_first
-from medlake.operators.joins import apply_crosswalk
+from medlake.operators.joins import apply_crosswalk, pair_keys
 from medlake.session import stored
 
 VISIT_COLUMNS = [
@@ -214,6 +217,21 @@ def diagnoses_in_visit_period(diagnoses: DataFrame, visits: DataFrame) -> DataFr
                     F.col("__v_anio").alias("anio"), F.col("__v_per").alias("periodo"))
 
 
+def diagnoses_of_active_visits(diagnoses: DataFrame, visits: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Diagnosis lines of other visit records, each taking the year and month of its visit's date.
+
+    ``visits`` has ``cod_oricentro``, ``cod_centro``, ``acto_med``, ``fecha_atencion`` and
+    the record state ``estado``; only active ones count.  ``names`` are the output's
+    names for origin, centre, encounter, diagnosis, its ordinal and its type.
+    """
+    anio, periodo = period_of("fecha_atencion")
+    v = visits.where(F.col("estado") == C.ACTIVE).select("cod_oricentro", "cod_centro", "acto_med", anio.alias("__anio"), periodo.alias("__per"))
+    lines = diagnoses.select(*DIAGNOSIS_COLUMNS[:-2])
+    joined = lines.join(v, pair_keys(lines, v, list(zip(DIAGNOSIS_COLUMNS, v.columns[:3]))))
+    return joined.select(*[F.col(c).alias(name) for c, name in zip(DIAGNOSIS_COLUMNS, names)],
+                         F.col("__per").alias("periodo"), F.col("__anio").alias("anio"))
+
+
 def derive_dimensions(crosswalk: DataFrame) -> DataFrame:
     """Specialty, sub-specialty, grouper and variable dimensions of the crosswalk.
 

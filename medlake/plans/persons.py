@@ -8,12 +8,13 @@ the numbering never holds one document's records in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from medlake.functions.dates import age_parts
 from medlake.functions.text import scrub_text
+from medlake.operators.components import links_by_keys, smallest_linked
 from medlake.operators.groups import number_within_groups
 
 #: The identity document of a person record: document type and number.
@@ -52,6 +53,26 @@ def rank_person_records(persons: DataFrame, enrolment: str = "perinsfec",
     return numbered.select("row_num", *persons.columns)
 
 
+def patient_index(persons: DataFrame) -> DataFrame:
+    """Every person record with its patient: records linked by document or by name, birth date and sex.
+
+    Links carry over.  ``paciente`` is the patient's smallest record, ``registros`` the
+    number of records and ``vigente`` the latest enrolment, ties to the highest record.
+    Texts are compared in lower case without outer blanks; an empty part never links.
+    """
+    def same(name: str) -> Column:
+        text = F.lower(F.trim(F.col(name).cast("string")))
+        return F.when(text != "", text)
+
+    identity = ["perapepatdes", "perapematdes", "perprinomdes", "pernacfec", "persexocod"]
+    links = links_by_keys(persons, "persecnum", [[same(c) for c in PERSON_DOCUMENT], [same(c) for c in identity]])
+    linked = smallest_linked(links).select(F.col("a").alias("persecnum"), F.col("b").alias("linked"))
+    records = persons.select("persecnum", enrolment_date().alias("enrolled")).join(linked, "persecnum", "left").select(
+        "persecnum", F.coalesce("linked", "persecnum").alias("paciente"), F.struct("enrolled", "persecnum").alias("enrolment"))
+    patients = records.groupBy("paciente").agg(F.count("*").alias("registros"), F.max("enrolment")["persecnum"].alias("vigente"))
+    return records.join(patients, "paciente").select("persecnum", "paciente", "registros", "vigente")
+
+
 def age_at(df: DataFrame, birth: str, at: str, prefix: str = "edad") -> DataFrame:
     """Add completed years, remaining months and remaining days from ``birth`` to ``at``."""
     years, months, days = age_parts(birth, at)

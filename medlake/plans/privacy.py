@@ -5,14 +5,15 @@ A value is replaced by the lower-case hex of its AES-128-CBC encryption
 same value gives the same pseudonym in every table, so pseudonymised
 tables still join, and the key holder can decrypt.  Both directions run
 on Spark's built-in AES functions, inside whole-stage code generation.
-The key is a parameter only; it is never written to any output.
+The key is a parameter only: it is never written to any output, and printed plans show
+``*********(redacted)`` in its place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ZERO_IV = bytes(16)
@@ -26,6 +27,20 @@ IDENTIFIER_COLUMNS = {
 }
 
 
+#: How a plan prints a key or an initial vector: 16 bytes in hexadecimal.
+_PRINTED_KEY = r"(?i)(0x|X')[0-9a-f]{32}\b'?"
+
+
+def hide_keys(spark: SparkSession) -> None:
+    """Have Spark redact keys wherever this session prints a plan, besides what it redacts already."""
+    setting = "spark.sql.redaction.string.regex"
+    present = spark.conf.get(setting, None) or spark.conf.get("spark.redaction.string.regex", None)
+    if not present:
+        spark.conf.set(setting, _PRINTED_KEY)
+    elif _PRINTED_KEY not in present:
+        spark.conf.set(setting, f"{present}|{_PRINTED_KEY}")
+
+
 def _key_bytes(key: str) -> bytes:
     raw = key.encode("utf-8")
     if len(raw) > 16:
@@ -54,6 +69,7 @@ def decrypt_text(c: str | Column, key: str) -> Column:
 
 def pseudonymize(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """``df`` with the listed columns replaced by their pseudonyms; other columns unchanged."""
+    hide_keys(df.sparkSession)
     wanted = set(columns)
     return df.select(*[encrypt_text(c, key).alias(c) if c in wanted else F.col(c)
                        for c in df.columns])
@@ -68,6 +84,7 @@ def pseudonymize_tables(tables: Mapping[str, DataFrame], key: str,
 
 def reidentify(df: DataFrame, column: str, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """Original values beside the pseudonyms, with ``error`` set where decryption failed."""
+    hide_keys(df.sparkSession)
     original = decrypt_text(column, key)
     return df.select(*keep, column, original.alias(f"{column}_original"),
                      (F.col(column).isNotNull() & original.isNull()).alias("error"))

@@ -72,11 +72,12 @@ def restate_recent(spark: SparkSession, build: Callable[[Column], DataFrame], ta
                         run_ts or dt.datetime.now().replace(microsecond=0), periods=months)
 
 
-def refresh_warehouse(spark: SparkSession, root: str, facts: Mapping[str, Callable[[], DataFrame]], as_of,
+def refresh_warehouse(spark: SparkSession, root: str, facts: Mapping[str, Callable[[Column], DataFrame]], as_of,
                       n: int | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
     """Load the closed months of several facts into the warehouse at ``root``.
 
-    ``facts`` builds each fact by the name of its table.  All months before that of
+    ``facts`` builds each fact by the name of its table; it gets the test for the wanted
+    months, to leave out input that cannot matter to them.  All months before that of
     ``as_of`` are loaded, or the last ``n`` of them; other months stay as they are, and
     so does a month without new rows.  A fact that fails keeps its old months and does
     not stop the others.  Returns one row per fact: ``fact``, ``status`` (``ok`` or
@@ -84,11 +85,11 @@ def refresh_warehouse(spark: SparkSession, root: str, facts: Mapping[str, Callab
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     months = None if n is None else closed_months_before(as_of, n)
-    closed = F.col("periodo") < month_of(as_of)
+    wanted = F.col("periodo") < month_of(as_of) if months is None else period_filter(months)
     report = []
     for name, build in facts.items():
         try:
-            loaded = write_fact(spark, build().where(closed), f"{root}/{name}", name, f"{root}/load_log", run_ts, months)
+            loaded = write_fact(spark, build(wanted).where(wanted), f"{root}/{name}", name, f"{root}/load_log", run_ts, months)
             report.append((name, "ok", loaded, run_ts, None))
         except Exception as error:  # the report tells; the next fact is loaded all the same
             report.append((name, "failed", [], run_ts, str(error)))

@@ -4,6 +4,10 @@ The stream's counts are kept by Spark until the watermark passes their day; from
 the day no longer changes and later records of it are left out.  Every batch writes the
 counts it changed into a folder of its own number, so a batch that is repeated after a
 stop replaces what it wrote before.  A day's newest batch holds its count.
+
+A mistyped date far in the future would move the watermark past every real day.  Dates
+that lie ahead of the clock, or before 1970, where Spark's watermark starts, therefore
+count beside it: they neither move it nor are ever too late.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from medlake import codes as C
 from medlake.functions.dates import parse_dmy
 
 DAY_KEYS = ["cod_oricentro", "cod_centro", "fecha", "cod_topico"]
-_SCHEMA = "cod_oricentro string, cod_centro string, fecha date, cod_topico string, atenciones long, lote long"
+_SCHEMA = "cod_oricentro string, cod_centro string, fecha date, cod_topico string, atenciones long, al_margen boolean, lote long"
 
 
 def daily_attention_counts(attentions: DataFrame, movements: DataFrame, allowed_delay: str = "36500 days") -> DataFrame:
@@ -31,13 +35,14 @@ def daily_attention_counts(attentions: DataFrame, movements: DataFrame, allowed_
         F.col("admemeactmednum").alias("num"), F.col("admemdsecnum").alias("sec"),
         F.col("admemdtopemecod").alias("cod_topico")).distinct()
     dated = (attentions.where(F.col("ateemearehoscod") == C.AREA_EMERGENCY)
-             .withColumn("dia", parse_dmy("ateemefec").cast("timestamp")).where("dia is not null")
-             .withWatermark("dia", allowed_delay))
+             .withColumn("fecha", parse_dmy("ateemefec")).where("fecha is not null"))
+    on_time = (F.col("fecha") > F.lit("1970-01-01").cast("date")) & (F.col("fecha") <= F.current_date())
+    dated = dated.withColumn("dia", F.when(on_time, F.col("fecha").cast("timestamp"))).withWatermark("dia", allowed_delay)
     match = ((F.col("ateemeoricenasicod") == F.col("ori")) & (F.col("ateemecenasicod") == F.col("cen")) &
              (F.col("ateemeactmednum") == F.col("num")) & (F.col("ateememovsecnum") == F.col("sec")))
     return (dated.join(units, match, "left")
             .groupBy(F.col("ateemeoricenasicod").alias("cod_oricentro"), F.col("ateemecenasicod").alias("cod_centro"),
-                     "dia", "cod_topico")
+                     "dia", "fecha", "cod_topico")
             .agg(F.count(F.lit(1)).alias("atenciones")))
 
 
@@ -45,7 +50,7 @@ def write_attention_days(counts: DataFrame, target: str, checkpoint: str, availa
                          interval: str = "5 minutes") -> StreamingQuery:
     """Start writing the changed counts of each batch; read them with :func:`read_attention_days`."""
     def write(batch: DataFrame, number: int) -> None:
-        (batch.select("cod_oricentro", "cod_centro", F.to_date("dia").alias("fecha"), "cod_topico", "atenciones")
+        (batch.select("cod_oricentro", "cod_centro", "fecha", "cod_topico", "atenciones", F.col("dia").isNull().alias("al_margen"))
          .write.mode("overwrite").parquet(f"{target}/lote={number}"))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -54,5 +59,5 @@ def write_attention_days(counts: DataFrame, target: str, checkpoint: str, availa
 
 def read_attention_days(spark: SparkSession, target: str) -> DataFrame:
     """The present count of every day, open days included."""
-    return (spark.read.schema(_SCHEMA).parquet(target).groupBy(*DAY_KEYS)
-            .agg(F.max_by("atenciones", "lote").alias("atenciones")))
+    return (spark.read.schema(_SCHEMA).parquet(target).groupBy(*DAY_KEYS, "al_margen")
+            .agg(F.max_by("atenciones", "lote").alias("atenciones")).groupBy(*DAY_KEYS).agg(F.sum("atenciones").alias("atenciones")))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from medlake import jobs
+from medlake.plans.emergency_returns import emergency_returns as find_returns
 from medlake.plans.laboratory import stage_lab_results
 from medlake.plans.procedures import procedures_outside_theatre, stage_outpatient_procedures, stage_ward_procedures
 from medlake.plans.productivity import consultation_yield
@@ -158,3 +159,71 @@ def test_closed_days_stay_and_a_restart_counts_once(spark, tmp_path):
     assert land("a", "01-03-2024", "01-03-2024", "09-03-2024") == {"2024-03-01": 2, "2024-03-09": 1}
     # The first day is closed by now, the second is not.
     assert land("b", "01-03-2024", "09-03-2024") == {"2024-03-01": 2, "2024-03-09": 2}
+
+
+def test_mistyped_dates_do_not_close_real_days(spark, tmp_path):
+    # Made-up dates, two of them mistyped.
+    schema = Tables(spark, data_dir("odd")).attentions.schema
+
+    def land(name, *days):
+        rows = [dict(ateemeoricenasicod="1", ateemecenasicod="2", ateemeactmednum=k, ateemesecnum="1",
+                     ateemearehoscod="02", ateemefec=day) for k, day in enumerate(days)]
+        spark.createDataFrame([{f.name: r.get(f.name) for f in schema} for r in rows], schema).write.parquet(f"{tmp_path}/in/{name}")
+        counts = attention_days.daily_attention_counts(spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*"),
+                                                       Tables(spark, data_dir("odd")).movements)
+        attention_days.write_attention_days(counts, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+        return {str(r.fecha): r.atenciones for r in attention_days.read_attention_days(spark, f"{tmp_path}/out").collect()}
+
+    land("a", "31-12-9999", "01-03-2024", "01-01-1900")
+    assert land("b", "01-03-2024", "31-12-9999", "01-01-1900", "02-03-2024") == {
+        "9999-12-31": 2, "2024-03-01": 2, "1900-01-01": 2, "2024-03-02": 1}
+
+
+def test_report_reads_like_text(tables):
+    from medlake.plans.procedures import procedure_report
+    rows = procedure_report(*chain(tables)).collect()
+    assert len(rows) == 2 and procedure_report(*chain(tables), year="2023").count() == 0
+    r = rows[0]
+    assert (r.dni, r.edad_anios, r.sexo, r.fecha_atencion, r.procedimiento, r.cantidad, r.turno, r.acto_med) == (
+        "55", 39, "F", "10/05/2024", "BIOPSIA", 2, "08:00-14:00", 7)
+
+
+def test_requests_keep_plain_columns_and_take_the_scheduled_month(tables):
+    from medlake.plans.surgery import stage_surgery_requests
+    # The second request is filed under another month than it is scheduled for.
+    requests = tables("surgery_requests", request(), request(solopenum=2, periodo="202312", anio="2023"),
+                      request(solopenum=3, solopeprofec=None))
+    staged = stage_surgery_requests(requests)
+    assert not any(kind.startswith("array") for _, kind in staged.dtypes)
+    assert sorted((r.solopenum, r.anio, r.periodo, r.solopesalopecod, r.estsopcod) for r in staged.collect()) == [
+        (1, "2024", "202405", "5", "2"), (2, "2024", "202405", "5", "2")]
+
+
+def test_theatre_counts_a_request_once(tables):
+    from medlake.plans.surgery import theatre_indicators
+    report = request()["reports"][0]
+    later = dict(report, infopefec=DAY + dt.timedelta(days=9))
+    asked = DAY - dt.timedelta(days=4)
+    requests = tables("surgery_requests", request(reports=[later, report], solopefec=asked), request(solopenum=2, estsopcod="3", reports=[]))
+    row = theatre_indicators(requests).first().asDict()
+    assert row["tasa_suspension"] == 0.5 and row["espera_media"] == 4
+
+
+def test_returns_at_the_edges(tables):
+    def stay(num, begin, end):
+        return dict(admemeoricenasicod="1", admemecenasicod="2", admemeactmednum=num, admemearehoscod="02", actmedestregcod="1",
+                    admemeadmfec=begin[:10], admemeadmhor=begin[11:], admemealtadmfec=end[:10], admemealtadmhor=end[11:])
+
+    def returns(*stays):
+        seen = [dict(ateemeoricenasicod="1", ateemecenasicod="2", ateemeactmednum=s["admemeactmednum"], ateemesecnum="1",
+                     doc_paciente="55") for s in stays]
+        found = find_returns(tables("admissions", *stays), tables("attentions", *seen)).collect()
+        return sorted((r.acto_med, r.acto_med_previo, r.horas) for r in found)
+
+    first = stay(1, "01-01-2024 00:00:00", "01-01-2024 10:00:00")
+    assert returns(first, stay(2, "04-01-2024 10:00:00", "05-01-2024 00:00:00")) == [(2, 1, 72.0)]
+    assert returns(first, stay(2, "04-01-2024 10:00:01", "05-01-2024 00:00:00")) == []
+    # a stay that ends as it begins is no return to itself
+    assert returns(first, stay(2, "01-01-2024 12:00:00", "01-01-2024 12:00:00")) == [(2, 1, 2.0)]
+    # of discharges at the same moment the highest encounter is named
+    assert returns(first, dict(first, admemeactmednum=3, admemeadmhor="01:00:00"), stay(4, "01-01-2024 11:00:00", "02-01-2024 00:00:00"))[-1] == (4, 3, 1.0)

@@ -38,6 +38,16 @@ def test_pseudonym_known_answer_and_round_trip(spark):
         sorted([("12345678", False), ("", False), ("~", False), ("ñandú-99", False)])
 
 
+def test_plans_do_not_show_the_key(spark, capsys):
+    df = spark.createDataFrame([("12345678",)], "doc string")
+    hidden = privacy.pseudonymize(df, ["doc"], KEY)
+    for shown in (hidden, privacy.reidentify(hidden, "doc", KEY)):
+        shown.explain("extended")
+        plan = capsys.readouterr().out
+        assert "redacted" in plan
+        assert KEY.encode().hex() not in plan.lower() and KEY not in plan
+
+
 def test_reidentify_flags_bad_values(spark):
     df = spark.createDataFrame([("not-hex",), ("00",), ("568c4fd66da61f7cd855b5dbeb2da38c",)], "doc string")
     got = {r["doc"]: (r["doc_original"], r["error"])

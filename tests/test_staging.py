@@ -46,13 +46,12 @@ def test_registrations_widen_each_once(spark):
     folder = data_dir("odd")
     staff = jobs.Tables(spark, folder).staff
     wide = jobs.widen_registrations(spark, folder)
-    n = (len(wide.columns) - 2) // 2
     regs = set()
     for r in wide.collect():
-        for i in range(1, n + 1):
-            if r[f"grupocupcod_{i}"] is not None or r[f"perasisprocolcod_{i}"] is not None:
-                regs.add((r["tipdocidenpercod"], r["perasisdocidennum"], r[f"grupocupcod_{i}"],
-                          r[f"perasisprocolcod_{i}"]))
+        own = [(r[f"grupocupcod_{i}"], r[f"perasisprocolcod_{i}"]) for i in (1, 2, 3)][:r["registros"]]
+        own += map(tuple, r["otros"])
+        assert len(own) == r["registros"] and (not r["otros"] or r["registros"] > 3)
+        regs.update((r["tipdocidenpercod"], r["perasisdocidennum"], *pair) for pair in own)
     want = {tuple(r) for r in staff.select("tipdocidenpercod", "perasisdocidennum", "grupocupcod",
                                            "perasisprocolcod").distinct().collect()}
     assert regs == want
