@@ -9,6 +9,7 @@ worst k-th score in the query node.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from medlake.llm.text_batches import stored
 #: Points of a leaf, and children of a node at most.
 LEAF = 256
 CHILDREN = 8
-_EXACT = float(1 << 53)
+_EXACT, _LARGEST = float(1 << 53), float(1 << 63)
+NONE = np.iinfo(np.int64).min
 
 
 class CoverTree:
@@ -51,16 +53,30 @@ class Best:
     """The best ``k`` scores and ids of every query so far."""
 
     def __init__(self, queries: int, k: int):
-        self.scores, self.ids = np.full((queries, k), -np.inf), np.full((queries, k), np.iinfo(np.int64).max)
+        self.scores, self.ids = np.full((queries, k), NONE), np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, at: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         k = self.scores.shape[1]
         scores = np.hstack([self.scores[at], scores])
         ids = np.hstack([self.ids[at], np.broadcast_to(ids, (len(at), len(ids)))])
-        order = np.lexsort((ids, -scores), axis=1)[:, :k]
+        order = np.lexsort((ids, ~scores), axis=1)[:, :k]
         self.scores[at], self.ids[at] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
+def products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Exact inner products of vectors of whole numbers, as 64-bit integers.
+
+    Doubles are exact while no product is long; whole numbers are exact as long as the
+    result fits, as overflows on the way cancel out.
+    """
+    longest = np.sqrt((queries ** 2).sum(1).max() * (points ** 2).sum(1).max())
+    if longest < _EXACT:
+        return (queries @ points.T).astype(np.int64)
+    if longest >= _LARGEST:
+        raise OverflowError("an inner product may not fit into 64 bits")
+    return queries.astype(np.int64) @ points.astype(np.int64).T
+
+
 def dual_tree_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> tuple:
     """Place of the query, id and score of each query's ``k`` largest inner products."""
     left, right, best = CoverTree(queries), CoverTree(points), Best(len(queries), k)
@@ -77,13 +93,13 @@ def dual_tree_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
         if most < best.scores[members, -1].min():
             continue
         if not below_a and not below_b:
-            scores = queries[members] @ points[others].T
-            scores[query_ids[members, None] == ids[others]] = -np.inf
+            scores = products(queries[members], points[others])
+            scores[query_ids[members, None] == ids[others]] = NONE
             best.add(members, scores, ids[others])
             continue
         pairs = [(bound(x, y), x, y) for x in below_a or [a] for y in below_b or [b]]
         todo += sorted(pairs)  # the most promising pair is taken first
-    at, place = np.nonzero(best.scores > -np.inf)
+    at, place = np.nonzero(best.scores > NONE)
     return at, best.ids[at, place], best.scores[at, place]
 
 
@@ -93,19 +109,17 @@ def search_cover_trees(vectors: DataFrame, is_query, k: int, scale: int = 1024,
 
     Components become ``floor(scale * x)``.  Ties go to the smaller id and a query is
     not its own neighbour.  Vectors that are null, of an unusual dimension or hold
-    null or non-finite components take no part; vectors so long that a product would
-    leave the exact range of doubles raise an error.
+    null or non-finite components take no part; a repeated row counts once.  Vectors so
+    long that a product might not fit into 64 bits raise an error.
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score`` (long).
     """
-    rows = usable_vectors(vectors, id_col, vector_col).select(
+    rows = usable_vectors(vectors, id_col, vector_col).distinct().select(
         "id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"), F.lit(0).cast("long").alias("cell"))
     rows = stored(rows, "whole-vectors")
 
-    def search(query_ids, queries, ids, points) -> tuple:
-        if np.sqrt((queries ** 2).sum(1).max() * (points ** 2).sum(1).max()) >= _EXACT:
-            raise ValueError("vectors are too long for exact inner products")
-        at, found, scores = dual_tree_search(query_ids, queries, ids, points, k)
-        return at, found, scores.astype(np.int64)
+    def search(queries: pd.DataFrame, points: pd.DataFrame) -> tuple:
+        return dual_tree_search(queries["id"].to_numpy(), np.stack(queries["vector"]), points["id"].to_numpy(),
+                                np.stack(points["vector"]), k)
 
     asked = vectors.where(is_query).select(F.col(id_col).alias("id")).distinct()
     queries = stored(rows.join(asked, "id", "left_semi"), "whole-queries")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,20 +29,14 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, zero: bool
     return rows.where(F.size("vector") == (usual["size"] if usual else 0))
 
 
-def best_of_each(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of each row's ``k`` highest scores, ties to the smaller id."""
-    by_id = np.argsort(ids, kind="stable")
-    return by_id[np.argsort(-scores[:, by_id], axis=1, kind="stable")[:, :k]]
-
-
 def search_blocks(rows: DataFrame, queries: DataFrame, k: int,
-                  search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple], score_type: str) -> DataFrame:
+                  search: Callable[[pd.DataFrame, pd.DataFrame], tuple], score_type: str) -> DataFrame:
     """Run ``search`` on every block of rows and queries of one ``cell`` and merge the results.
 
     Both tables have ``id``, ``vector`` and ``cell``.  Cells are dealt out in blocks of
     bounded size, so one that holds most rows is spread over many tasks.
-    ``search(query_ids, queries, ids, vectors)`` returns the query's place, the
-    neighbour's id and the score of up to ``k`` results per query.
+    ``search(queries, rows)`` gets a block of each with all their columns and returns the
+    query's place, the neighbour's id and the score of up to ``k`` results per query.
     Returns ``query_id``, ``rank``, ``id`` and ``score``.
     """
     def blocks(table: DataFrame, size: int) -> DataFrame:
@@ -54,15 +47,14 @@ def search_blocks(rows: DataFrame, queries: DataFrame, k: int,
 
     def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
-        return table.join(counts, "cell").select("id", "vector", "cell", block.alias(own[:-1]), F.explode(
+        return table.join(counts, "cell").select(*table.columns, block.alias(own[:-1]), F.explode(
             F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
 
     def task(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        ids, query_ids = left["id"].to_numpy(), right["id"].to_numpy()
-        at, found, score = search(query_ids, np.stack(right["vector"]), ids, np.stack(left["vector"]))
-        return pd.DataFrame({"query_id": query_ids[at], "id": found, "score": score})
+        at, found, score = search(right, left)
+        return pd.DataFrame({"query_id": right["id"].to_numpy()[at], "id": found, "score": score})
 
     key = ["cell", "row_block", "query_block"]
     found = (dealt(rows, "row_blocks", "query_blocks").groupBy(*key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,31 @@ def test_cover_trees_are_exact(spark, vectors):
     assert got == want
 
 
+def test_long_vectors_have_exact_products(spark):
+    # Made-up vectors of length a million, whose products differ by less than doubles can tell.
+    rows = [(i, [1e6 - (i % 7) / 1024, float(i % 3)]) for i in range(40)]
+    got = search_cover_trees(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", 39).collect()
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    want = sorted(((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i), key=lambda p: p)
+    assert [(-r["score"], r["vec_id"]) for r in sorted(got, key=lambda r: r["rank"])] == want
+
+
+@pytest.mark.parametrize("search", [search_cover_trees, search_kmeans_tree])
+def test_repeated_rows_count_once(spark, vectors, search):
+    rows = table(spark, vectors[:60])
+    assert sorted(search(rows.union(rows), "vec_id % 20 = 0", 10).collect()) == sorted(search(rows, "vec_id % 20 = 0", 10).collect())
+
+
+def test_kmeans_tree_visiting_every_leaf_is_exact(spark, vectors):
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], round(r["score"], 9)) for r in search_kmeans_tree(
+        table(spark, vectors), "vec_id % 20 = 0", 10, settings=Settings(leaf=40, recall=1.0, probes=900)).collect()}
+    want = {}
+    for query in range(0, 900, 20):
+        ids, scores = nearest(vectors, query, 10)
+        want |= {(query, r + 1): (i, round(float(scores[i]), 9)) for r, i in enumerate(ids)}
+    assert got == want
+
+
 def test_kmeans_tree_finds_nearly_all(spark, vectors):
     rows = search_kmeans_tree(table(spark, vectors), "vec_id % 20 = 0", 10, settings=Settings(leaf=40)).collect()
     found = {(r["query_id"], r["vec_id"]) for r in rows}
