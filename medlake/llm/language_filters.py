@@ -7,21 +7,21 @@ of its n-grams, after taking off the hits that a filter so full gives by chance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medlake.llm.added_columns import unused_name
 from medlake.llm.rolling import Rolling, mix
 from medlake.llm.text_batches import blocks_of_rows, release_worker_cache, stored
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -29,14 +29,14 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 class Settings:
     """How the filter is learned.
 
-    ``texts`` bounds the labelled texts read per language and ``grams`` the n-grams
-    kept, so the filter has one size however large the corpus is.  A language has an
+    ``texts`` bounds the labelled texts read and ``grams`` the n-grams kept, both for each
+    language, so the filter has one size however large the corpus is.  A language has an
     n-gram if it uses it at least ``share`` times as often as the language that uses it most.
     """
 
     size: int = 5
     texts: int = 20_000
-    grams: int = 200_000
+    grams: int = 40_000
     share: float = 0.3
     slots: int = 1 << 20
     hashes: int = 3
@@ -49,17 +49,16 @@ def gram_hashes(text: str, size: int) -> np.ndarray:
 
 
 class LanguageFilter:
-    """A Bloom filter whose slots are sliced into languages (up to 64)."""
+    """A Bloom filter whose slots are sliced into languages, 64 to a row of whole numbers."""
 
     def __init__(self, languages: list[str], grams: np.ndarray, masks: np.ndarray, settings: Settings):
-        if len(languages) > 64:
-            raise ValueError("a slot holds at most 64 languages")
         self.languages, self.settings = languages, settings
-        self.slots = np.zeros(settings.slots, np.uint64)
+        self.slots = np.zeros((len(masks), settings.slots), np.uint64)
         for at in self._places(grams):
-            np.bitwise_or.at(self.slots, at, masks)
-        self.bits = [np.uint64(1 << i) for i in range(len(languages))]
-        fill = np.array([np.count_nonzero(self.slots & b) for b in self.bits]) / settings.slots
+            for row, mask in zip(self.slots, masks):
+                np.bitwise_or.at(row, at, mask)
+        self.bits = [(i // 64, np.uint64(1 << i % 64)) for i in range(len(languages))]
+        fill = np.array([np.count_nonzero(self.slots[row] & bit) for row, bit in self.bits]) / settings.slots
         self.by_chance = fill ** settings.hashes
 
     def _places(self, grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -69,11 +68,11 @@ class LanguageFilter:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and the share of the text's n-grams that it knows."""
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         grams = gram_hashes(text, self.settings.size)
-        masks = np.bitwise_and.reduce([self.slots[at] for at in self._places(grams)])
-        hits = np.array([np.count_nonzero(masks & b) for b in self.bits]) / len(grams)
+        masks = np.bitwise_and.reduce([self.slots[:, at] for at in self._places(grams)])
+        hits = np.array([np.count_nonzero(masks[row] & bit) for row, bit in self.bits]) / len(grams)
         known = np.clip((hits - self.by_chance) / (1 - self.by_chance), 0, 1)
         best = int(np.argmax(known))
         return self.languages[best], float(known[best])
@@ -104,16 +103,20 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                     "gram-counts")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
-        return LanguageFilter([], np.zeros(0, np.uint64), np.zeros(0, np.uint64), settings)
+        return LanguageFilter([], np.zeros(0, np.uint64), np.zeros((0, 0), np.uint64), settings)
     rates = counts.groupBy("gram").agg(*(
         (F.coalesce(F.sum(F.when(F.col("lang") == i, F.col("n"))), F.lit(0)) / totals.get(i, 1)).alias(f"r{i}")
         for i in range(len(languages))))
     most = F.greatest(*(f"r{i}" for i in range(len(languages)))) if len(languages) > 1 else F.col("r0")
-    top = rates.orderBy(most.desc(), "gram").limit(settings.grams).toPandas()
-    table = top[[f"r{i}" for i in range(len(languages))]].to_numpy()
-    has = table >= settings.share * table.max(axis=1, keepdims=True)
-    masks = np.bitwise_or.reduce(has * np.array([1 << i for i in range(len(languages))], np.uint64), axis=1)
-    return LanguageFilter(languages, top["gram"].to_numpy(np.int64).view(np.uint64), masks, settings)
+    top = rates.withColumn("most", most).orderBy(F.desc("most"), "gram").limit(settings.grams * len(languages))
+    masks = []
+    for begin in range(0, len(languages), 64):
+        bits = [F.when(F.col(f"r{begin + i}") >= settings.share * F.col("most"), F.lit(1 << i if i < 63 else -1 << 63)).otherwise(F.lit(0))
+                for i in range(min(64, len(languages) - begin))]
+        masks.append(reduce(Column.bitwiseOR, bits).cast("long").alias(f"m{begin}"))
+    kept = top.select("gram", *masks).toPandas()
+    found = [kept[name].to_numpy(np.int64).view(np.uint64) for name in kept.columns]
+    return LanguageFilter(languages, found[0], np.array(found[1:]), settings)
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
@@ -130,5 +133,6 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "t
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     # not deterministic to the optimizer: a filter on the result would else predict every text twice
-    return docs.withColumn("_found", predict.asNondeterministic()(text_col)).withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    found = unused_name(docs.columns, "_found")
+    return docs.withColumn(found, predict.asNondeterministic()(text_col)).withColumns(
+        {"lang_pred": F.col(found)["lang_pred"], "score": F.col(found)["score"]}).drop(found)

@@ -12,10 +12,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from medlake.llm.rolling import content_runs
 from medlake.llm.text_batches import blocks_of_rows, stored
@@ -24,12 +24,19 @@ _LAST = (1 << 63) - 1
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """The rows with ``_id`` and ``_key``, and ``id``, ``text_key`` and ``text`` alone.
+    """The rows as ``_id``, ``_key``, ``_text`` and ``_rest``, and ``id``, ``text_key`` and ``text`` alone.
 
     A row without an id counts as the last one; the key keeps apart texts of equal ids.
+    ``_rest`` holds the other columns, whatever they are called; :func:`own_columns` brings them back.
     """
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "_key": F.xxhash64(text_col)})
-    return keyed, keyed.select(F.col("_id").alias("id"), F.col("_key").alias("text_key"), F.col(text_col).alias("text"))
+    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("_id"), F.xxhash64(text_col).alias("_key"),
+                        F.col(text_col).alias("_text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("_rest"))
+    return keyed, keyed.select(F.col("_id").alias("id"), F.col("_key").alias("text_key"), F.col("_text").alias("text"))
+
+
+def own_columns(columns: list[str], text_col: str) -> list[Column]:
+    """The columns of the rows that :func:`keyed_texts` was given."""
+    return [F.col("_text").alias(c) if c == text_col else F.col("_rest")[c].alias(c) for c in columns]
 
 
 def _runs(batches: Iterable[pa.RecordBatch], symbols: Callable[[str], np.ndarray], window: int, gram: int
@@ -62,22 +69,21 @@ def cut_texts(rows: DataFrame, columns: list[str], text_col: str, added: str,
     """The ``columns`` of ``rows`` and those that ``cut`` makes of each text and its ``_runs``.
 
     ``added`` declares the new columns as a schema text; they replace columns of the same
-    names.  Texts are cut a block at a time, so a task holds few of them at once.
+    names.  ``rows`` are those of :func:`keyed_texts` with ``_runs``.  Texts are cut a block at a time, so a task holds few of them at once.
     """
     new_fields = StructType.fromDDL(added)
     kept = [c for c in columns if c not in new_fields.names]
-    source = rows.select(F.col("_runs"), F.col(text_col).alias("_text"), *[c for c in kept if c != text_col])
-    order = ["_text" if c == text_col else c for c in kept]
-    schema = StructType([StructField(c, source.schema[c].dataType) for c in order] + new_fields.fields)
+    source = rows.select("_runs", "_text", "_rest")
+    schema = StructType(source.schema.fields[1:] + new_fields.fields)
     made, names = to_arrow_schema(new_fields), schema.names
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in blocks_of_rows(batches, text_at=1):
             new = zip(*(cut(text, runs) for text, runs in zip(texts, block.column(0).to_pylist())))
             arrays = [pa.array(values, field.type) for values, field in zip(new, made)]
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in order), *arrays], names=names)
+            yield pa.RecordBatch.from_arrays([block.column(1), block.column(2), *arrays], names=names)
 
-    return source.mapInArrow(task, schema).withColumnRenamed("_text", text_col)
+    return source.mapInArrow(task, schema).select(*own_columns(kept, text_col), *new_fields.names)
 
 
 def repeated_runs(docs: DataFrame, symbols: Callable[[str], np.ndarray], window: int, gram: int,

@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlake.llm.added_columns import unused_name
 from medlake.llm.text_batches import blocks_of_rows, release_worker_cache
 
 #: A word of key letters with both a digit and a letter.
@@ -156,16 +157,19 @@ def _made_up(rng: random.Random, words: list[str]) -> tuple[str, str, str, int]:
     ])()
 
 
-def planted_findings(docs: DataFrame, text_col: str = "text", count: int = 6000, seed: int = 7) -> DataFrame:
+def planted_findings(docs: DataFrame, text_col: str = "text", count: int = 6000, seed: int = 7, stretch: int = 400) -> DataFrame:
     """Labelled findings: generated candidates put between words of up to ``count`` texts.
 
+    Of each text a stretch of ``stretch`` characters is taken, from anywhere in it.
+
     Returns ``text``, ``start``, ``end`` and ``label``.  Without any text the
     candidates stand alone.
     """
     rng = random.Random(seed)
     share = min(1.0, 2 * count / max(1, docs.count()))
     drawn = docs.where((F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) <= share * (1 << 30)) & F.col(text_col).isNotNull())
-    texts = [r["text"].split() for r in drawn.select(F.substring(text_col, 1, 400).alias("text"))
+    begin = 1 + F.pmod(F.xxhash64(text_col, F.lit(seed)), F.greatest(F.length(text_col) - stretch, F.lit(1)))
+    texts = [r["text"].split() for r in drawn.select(F.substring(text_col, begin.cast("int"), F.lit(stretch)).alias("text"))
              .orderBy(F.xxhash64("text"), "text").limit(count).collect()] or [[]]
     rows = []
     for k in range(count):
@@ -221,9 +225,10 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id",
     ``secrets`` are what ``find_secrets`` found in ``docs``; texts without an id or of
     equal ids are told apart.  A credential goes wherever the document has it, a short one only as a whole word.
     """
-    found = (secrets.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"))
-             .agg(F.collect_set("secret").alias("_secrets")))
-    same_text = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
+    own_id, key, hidden = (unused_name(docs.columns, name) for name in ("_id", "_key", "_secrets"))
+    found = (secrets.groupBy(F.col(id_col).alias(own_id), F.col("text_key").alias(key))
+             .agg(F.collect_set("secret").alias(hidden)))
+    same_text = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text_col) == F.col(key))
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -239,4 +244,4 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id",
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return docs.join(found, same_text, "left").withColumn(text_col, redact(text_col, "_secrets")).select(*docs.columns)
+    return docs.join(found, same_text, "left").withColumn(text_col, redact(text_col, hidden)).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -15,6 +15,7 @@ Removed windows merge into maximal intervals of words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from medlake.llm.text_batches import blocks_of_rows, stored, worker_cache
 #: Words of the grams that label windows.
 GRAM = 10
 _WORDS_KEPT = 200_000
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class _WordHashes(dict):
@@ -70,12 +72,28 @@ def _repeated_windows(asked: DataFrame, window: int) -> DataFrame:
     return windows.join(first, ["one", "two"]).where("id > first_id").select("id", "text_key", "start")
 
 
-def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def without_passages(text: str, removed: list[dict]) -> str:
+    """The text without some stretches of words and the white space behind them (before them at its end)."""
+    places, out, begin = [m.span() for m in _WORD.finditer(text)], [], 0
+    for span in removed:
+        first, after = span["start"], span["end"]
+        if after < len(places):
+            out.append(text[begin:places[first][0]])
+            begin = places[after][0]
+        else:
+            out.append(text[begin:places[first - 1][1]] if first else "")
+            begin = len(text)
+    return "".join(out) + text[begin:]
+
+
+def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50,
+                            keep_layout: bool = False) -> DataFrame:
     """Add to every row what is left of its text and how many words were removed.
 
     New columns: ``n_words``, ``n_removed``, ``removed`` (maximal intervals of word
     positions, end excluded) and ``kept_text`` (the remaining words joined by one
-    space).  They replace columns of the same names.
+    space, or with ``keep_layout`` the text as it was but for the passages and the white
+    space behind them).  They replace columns of the same names.
 
     Windows are judged on the input.  Rows with equal ids do not remove each other's
     words; a row without an id counts as the last one.  Null texts have no words.
@@ -90,7 +108,11 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
             starts, ends = covered(found, window)
             removed = int((ends - starts).sum())
             spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
+            if keep_layout:
+                return total, removed, spans, without_passages(text, spans)
             words = [w for a, b in zip(np.append(0, ends), np.append(starts, total)) for w in words[a:b]]
+        elif keep_layout:
+            return total, 0, spans, text
         return total, removed, spans, b" ".join(words).decode()
 
     added = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
