@@ -10,6 +10,8 @@ Bloom filter first, and skewed keys are split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ def pair_keys(left: DataFrame, right: DataFrame,
     return test
 
 
+def lookup_spread(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Left join on key pairs for rows of which many may lack a key.
+
+    A NULL matches nothing, but a shuffle by the keys would still send all rows without
+    them to one task.  Such rows get a hash of their content as one more key; helper
+    columns (``__...``) are left out of it, so that unused ones need not be shuffled.
+    """
+    left, right = pairs[0]
+    lacking = reduce(or_, [df[lc].isNull() for lc, _ in pairs])
+    content = F.xxhash64(*[df[c] for c in df.columns if not c.startswith("__")])
+    dealt = F.struct(df[left].alias("key"), F.when(lacking, content).alias("content"))
+    found = F.struct(dim[right].alias("key"), F.lit(None).cast("long").alias("content"))
+    return df.join(dim, pair_keys(df, dim, pairs) & (dealt == found), "left")
+
+
 def apply_crosswalk(fact: DataFrame, crosswalk: DataFrame,
                     pairs: Sequence[tuple[str, str]], columns: Sequence[str]) -> DataFrame:
     """Map local codes to standard codes.

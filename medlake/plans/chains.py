@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlake.operators.groups import best_per_key
-from medlake.operators.joins import pair_keys
+from medlake.operators.joins import lookup_spread, pair_keys
 from medlake.plans.appointments import SHIFT_KEY
 from medlake.plans.persons import enrolment_date
 
@@ -55,18 +55,21 @@ def join_appointment(rows: DataFrame, appointments: DataFrame,
                      "left")
 
 
-def join_shift(rows: DataFrame, shifts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the details and times (``__s_*``) of the shift that the 11 ``key`` columns name."""
+def join_shift(rows: DataFrame, shifts: DataFrame, key: Sequence[str], looked_up: bool = False) -> DataFrame:
+    """Add the details and times (``__s_*``) of the shift that the 11 ``key`` columns name.
+
+    Say ``looked_up`` if the key comes from a lookup, which leaves it NULL in every row without a match.
+    """
     sh = one_shift_per_key(shifts)
     sh = sh.select(*[F.col(c).alias(f"__s_{c}") for c in SHIFT_SOURCE_KEY], *SHIFT_DETAILS)
-    return rows.join(sh, pair_keys(rows, sh, [(k, f"__s_{s}") for k, s in zip(key, SHIFT_SOURCE_KEY)]),
-                     "left")
+    pairs = [(k, f"__s_{s}") for k, s in zip(key, SHIFT_SOURCE_KEY)]
+    return lookup_spread(rows, sh, pairs) if looked_up else rows.join(sh, pair_keys(rows, sh, pairs), "left")
 
 
 def join_patient(rows: DataFrame, persons: DataFrame, document: str) -> DataFrame:
     """Add the details of the person whose identity document number is ``document``."""
     pat = patient_per_document(persons)
-    return rows.join(pat, rows[document] == pat["__p_doc"], "left").drop("__p_doc")
+    return lookup_spread(rows, pat, [(document, "__p_doc")]).drop("__p_doc")
 
 
 def encounter_patients(encounters: DataFrame, persons: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,4 +78,4 @@ def encounter_patients(encounters: DataFrame, persons: DataFrame, columns: Seque
     p = persons.select(F.col("persecnum").alias("__p_num"), *names)
     kept = encounters.select("oricenasicod", "cenasicod", "actmednum", "actmedpacsecnum",
                              "actmedtipsegcod", "actmedtipopacicod", "actmedestgrav", *columns)
-    return kept.join(p, kept["actmedpacsecnum"] == p["__p_num"], "left").drop("__p_num")
+    return lookup_spread(kept, p, [("actmedpacsecnum", "__p_num")]).drop("__p_num")

@@ -42,7 +42,7 @@ def stage_nonmedical_visits(visits: DataFrame, appointments: DataFrame, shifts:
     """
     active = visits.where(F.col("cod_estado_registro") == C.ACTIVE)
     v = join_appointment(active, appointments)
-    v = join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY])
+    v = join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY], looked_up=True)
     v = join_patient(v, persons, "doc_paciente")
     years, months, _ = age_parts("pernacfec", "fecha_atencion")
     anio, periodo = period_of(F.col("fecha_atencion"))

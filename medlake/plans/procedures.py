@@ -33,7 +33,7 @@ PROCEDURE_COLUMNS = [
 def _with_chains(rows: DataFrame, appointments: DataFrame, shifts: DataFrame, day: str) -> DataFrame:
     """Add the appointment, shift, age and the columns named alike in every setting."""
     linked = join_appointment(rows, appointments, _ENCOUNTER)
-    linked = join_shift(linked, shifts, [f"__c_{c}" for c in SHIFT_KEY])
+    linked = join_shift(linked, shifts, [f"__c_{c}" for c in SHIFT_KEY], looked_up=True)
     years, months, days = age_parts("pernacfec", day)
     anio, periodo = period_of(F.col(day))
     start, end = format_hour_minute("__s_properturhorini"), format_hour_minute("__s_properturhorfin")

@@ -80,7 +80,7 @@ def stage_visits(visits: DataFrame, appointments: DataFrame, shifts: DataFrame,
     an appointment, shift or person keep NULL details.  ``turno`` keeps its dash then.
     """
     v = join_appointment(visits, appointments)
-    v = join_patient(join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY]), persons, "doc_paciente")
+    v = join_patient(join_shift(v, shifts, [f"__c_{c}" for c in SHIFT_KEY], looked_up=True), persons, "doc_paciente")
     start, end = format_hour_minute("__s_properturhorini"), format_hour_minute("__s_properturhorfin")
     return v.select(*[c for c in visits.columns if c not in ("anio", "periodo")],
                     F.col("__c_cod_area").alias("cod_area"),

@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["appointments", "shifts", "staff", "visits", "diagnoses", "crosswalk",
           "noshow_features", "admissions", "movements", "attentions",
@@ -55,3 +56,9 @@ def assert_same(df, con, sql: str) -> None:
         missing = list((want - got).items())[:5]
         raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())} expected; "
                              f"unexpected {extra}; missing {missing}")
+
+
+def largest_share(df) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("at")).count().collect()]
+    return max(sizes) / sum(sizes)

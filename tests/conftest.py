@@ -41,3 +41,15 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as large tables get them: no table is small enough to be sent to every task unasked."""
+    asked = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in asked}
+    for key, value in asked.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

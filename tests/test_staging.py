@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from medlake import jobs
 from medlake.functions import text
+from medlake.operators.joins import lookup_spread
+from medlake.plans.appointments import SHIFT_KEY
+from medlake.plans.chains import join_appointment, join_shift
 from medlake.plans.sql import job_sql
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, largest_share
 from tests.conftest import data_dir
 
 SQL_JOBS = ["clean_free_text", "pad_codes", "scrub_text", "status_counts",
@@ -81,3 +84,19 @@ def test_stage_schedules_keeps_the_half_open_range(spark):
     got = sorted((r["id"], r["anio"], r["periodo"]) for r in
                  stage_schedules(df, "2024-02-01", "2024-03-01").collect())
     assert got == [(1, "2024", "202402"), (2, "2024", "202402")]
+
+
+def test_rows_without_a_key_are_spread_and_find_nothing(spark, shuffled_joins):
+    keys = F.when(F.col("id") % 10 == 0, F.col("id"))
+    rows = spark.range(4000).select("id", keys.alias("__a"), F.lit("x").alias("__b"))
+    dim = spark.createDataFrame([(10, "x", 1), (20, "y", 2), (None, "x", 3)], "a long, b string, found int")
+    joined = lookup_spread(rows, dim, [("__a", "a"), ("__b", "b")])
+    assert largest_share(joined) < 0.25
+    assert joined.count() == 4000
+    assert [tuple(r) for r in joined.where("found is not null").select("id", "found").collect()] == [(10, 1)]
+
+
+def test_visits_without_an_appointment_are_spread(spark, shuffled_joins):
+    t = jobs.Tables(spark, data_dir("sf0.01"))
+    linked = join_appointment(t.visits, t.appointments.where("acto_med < 0"))
+    assert largest_share(join_shift(linked, t.shifts, [f"__c_{c}" for c in SHIFT_KEY], looked_up=True)) < 0.25
