@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from medlake import jobs
 from medlake.plans import noshow, noshow_model, scoring
 from medlake.plans.sql import job_sql
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, largest_share
 from tests.conftest import data_dir
 
 SQL_JOBS = ["clean_features", "profile_nulls", "class_balance", "crosstab_by_label",
@@ -117,3 +117,11 @@ def test_saved_forest_scores_identically(spark):
     assert all(w >= 0 for w in weights) and abs(sum(weights) - 1.0) < 1e-9
     top5 = {r["feature"] for r in imp.where("rank <= 5").collect()}
     assert top5 & {"es_fin_semana", "anio_edad"}
+
+
+def test_split_does_not_gather_a_class_in_one_task(spark, shuffled_joins):
+    rows = spark.range(4000).select((F.col("id") % 2).cast("int").alias("desercion"), F.col("id").alias("anio_edad"))
+    split = noshow.stratified_split(rows, 0.2)
+    assert largest_share(split) < 0.25
+    assert {(r["desercion"], r["split"]): r["count"] for r in split.groupBy("desercion", "split").count().collect()} == {
+        (label, part): n for label in (0, 1) for part, n in (("train", 1600), ("test", 400))}
