@@ -210,8 +210,8 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: st
     return counts
 
 
-def copy_in_ranges(df: DataFrame, path: str, split_column: str, pieces: int) -> None:
-    """Copy a table in ``pieces`` key ranges of ``split_column``.
+def copy_in_ranges(df: DataFrame, path: str, split_column: str, pieces: int, rows_each: int = 500_000) -> None:
+    """Copy a table in ``pieces`` key ranges of ``split_column``, or more if they would pass ``rows_each`` rows.
 
     Pieces are ranges of the split column (sampled bounds), not row offsets,
     so no row is lost or copied twice whatever the order of the source;
@@ -219,6 +219,7 @@ def copy_in_ranges(df: DataFrame, path: str, split_column: str, pieces: int) ->
     the ranges, so one very frequent key (or NULL) is shared by several
     pieces instead of filling one.  A rerun overwrites the copy.
     """
+    pieces = max(pieces, -(-df.count() // rows_each))
     salted = df.withColumn("__tie", F.xxhash64(*[F.col(c) for c in df.columns]))
     (salted.repartitionByRange(pieces, F.col(split_column).asc_nulls_first(), F.col("__tie"))
        .drop("__tie").write.mode("overwrite").parquet(path))

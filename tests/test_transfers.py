@@ -73,3 +73,11 @@ def test_refresh_as_text_keeps_nulls_and_reports_failures(spark):
     back = spark.read.parquet(f"{root}/good")
     assert back.columns == ["cod", "label", "n"]
     assert [tuple(r) for r in back.collect()] == [("007", None, "3")]
+
+
+def test_a_large_copy_gets_more_pieces(spark):
+    path = f"{new_work_dir(spark, 'copy-test')}/rows"
+    sinks.copy_in_ranges(spark.range(1000), path, "id", 2, rows_each=100)
+    copied = spark.read.parquet(path)
+    assert len(copied.inputFiles()) == 10
+    assert sorted(r["id"] for r in copied.collect()) == list(range(1000))
