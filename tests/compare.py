@@ -9,7 +9,6 @@ import os
 from collections import Counter
 
 import duckdb
-from pyspark.sql import functions as F
 
 TABLES = ["appointments", "shifts", "staff", "visits", "diagnoses", "crosswalk",
           "noshow_features", "admissions", "movements", "attentions",
@@ -60,5 +59,5 @@ def assert_same(df, con, sql: str) -> None:
 
 def largest_share(df) -> float:
     """The share of the rows that the fullest partition holds."""
-    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("at")).count().collect()]
+    sizes = df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     return max(sizes) / sum(sizes)
