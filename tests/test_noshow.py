@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medlake import jobs
+from medlake.operators.groups import number_copies
 from medlake.plans import noshow, noshow_model, scoring
 from medlake.plans.sql import job_sql
 from tests.compare import assert_same, duck, largest_share
@@ -125,3 +126,12 @@ def test_split_does_not_gather_a_class_in_one_task(spark, shuffled_joins):
     assert largest_share(split) < 0.25
     assert {(r["desercion"], r["split"]): r["count"] for r in split.groupBy("desercion", "split").count().collect()} == {
         (label, part): n for label in (0, 1) for part, n in (("train", 1600), ("test", 400))}
+
+
+def test_rows_are_dealt_out_before_their_copies_are_counted(spark, capsys):
+    rows = spark.range(0, 300_000, 1, 1).select((F.col("id") % 299_000).alias("a"))
+    numbered = number_copies(rows)
+    numbered.explain()
+    reading_task = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "Range" in reading_task and "Aggregate" not in reading_task
+    assert {r["occurrence"]: r["count"] for r in numbered.groupBy("occurrence").count().collect()} == {1: 299_000, 2: 1_000}
