@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,19 +83,28 @@ def refresh_warehouse(spark: SparkSession, root: str, facts: Mapping[str, Callab
     months, to leave out input that cannot matter to them.  All months before that of
     ``as_of`` are loaded, or the last ``n`` of them; other months stay as they are, and
     so does a month without new rows.  A fact that fails keeps its old months and does
-    not stop the others.  Returns one row per fact: ``fact``, ``status`` (``ok`` or
+    not stop the others; facts are loaded side by side, so that one's last tasks leave no
+    cores idle.  Returns one row per fact: ``fact``, ``status`` (``ok`` or
     ``failed``), ``months`` (those replaced), ``run_ts`` and ``error``.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     months = None if n is None else closed_months_before(as_of, n)
     wanted = F.col("periodo") < month_of(as_of) if months is None else period_filter(months)
-    report = []
-    for name, build in facts.items():
+    log_free = Lock()  # appends to one folder must not overlap
+
+    def load(name: str, build: Callable[[Column], DataFrame]) -> tuple:
         try:
-            loaded = write_fact(spark, build(wanted).where(wanted), f"{root}/{name}", name, f"{root}/load_log", run_ts, months)
-            report.append((name, "ok", loaded, run_ts, None))
-        except Exception as error:  # the report tells; the next fact is loaded all the same
-            report.append((name, "failed", [], run_ts, str(error)))
+            target, fact = f"{root}/{name}", build(wanted).where(wanted)
+            loaded = overwrite_periods(fact, target, periods=months)
+            if loaded:
+                with log_free:
+                    log_load(spark, f"{root}/load_log", name, target, fact.schema, loaded, run_ts)
+            return name, "ok", loaded, run_ts, None
+        except Exception as error:  # the report tells; the other facts are loaded all the same
+            return name, "failed", [], run_ts, str(error)
+
+    with ThreadPoolExecutor(max(1, len(facts))) as pool:
+        report = list(pool.map(inheritable_thread_target(spark)(load), facts.keys(), facts.values()))
     return spark.createDataFrame(report, "fact string, status string, months array<string>, run_ts timestamp_ntz, error string")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,19 @@ def test_refresh_restates_recent_months_and_reports_failures(spark):
     assert held == {("202401", 1, first), ("202402", 1, first), ("202403", 1, first), ("202404", 2, second)}
 
 
+def test_facts_are_loaded_side_by_side(spark):
+    root, both = new_work_dir(spark, "refresh-test"), Barrier(2, timeout=60)
+
+    def fact(_):
+        both.wait()
+        return _facts(spark, _row(1, 1), _row(2, 2))
+    report = warehouse.refresh_warehouse(spark, root, {"one": fact, "two": fact}, "2024-04-05")
+    assert [(r.fact, r.status, r.months, r.error) for r in report.collect()] == [
+        (name, "ok", ["202401", "202402"], None) for name in ("one", "two")]
+    held = warehouse.warehouse_months(spark, root, ["one", "two"]).where("rows = 1 and run_ts is not null")
+    assert held.count() == 4
+
+
 def test_a_catalogue_keeps_its_definition(spark):
     target = new_work_dir(spark, "catalogue-test")
     spark.createDataFrame([("01", 1, "a")], "code string, rank int, label string").write.parquet(target)
